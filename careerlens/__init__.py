@@ -16,4 +16,11 @@ Subpackages:
 Nothing here creates a SparkSession at import time or collects data rows to the driver.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python workers receive this package's functions by value, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
