@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from careerlens.functions.text import hashed_bag_of_words
 from careerlens.operators import matching as ops
+from careerlens.operators.pruned_search import pruned_top_k
 from careerlens.operators.scoring import nearest_neighbors, pair_scores, top_k_matches
 from careerlens.sources.tables import POSTING_FIELDS, read_table
 from careerlens.workspace import new_run_dir
@@ -133,3 +134,22 @@ def recommend_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most cosine-similar other vectors of every stored vector."""
     return nearest_neighbors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", k=TOP_K)
+
+
+def recommend_pruned(postings: DataFrame, resumes: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Top ``k`` per candidate, scoring only posting clusters whose bound reaches the top ``k``."""
+    qualified = ops.qualified_resumes(resumes)
+    pool = ops.relevant_postings(postings, qualified).withColumn(
+        "description_vec", hashed_bag_of_words(F.col("description")))
+    best = pruned_top_k(candidate_vectors(resumes), pool, k=k)
+    return best.select(
+        "candidate_id", "id",
+        F.coalesce(F.lower(F.col("title")), F.lit("")).alias("title"),
+        F.coalesce(F.col("company"), F.lit("")).alias("company"),
+        "match_score",
+    )
+
+
+def recommend_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    postings, resumes = _inputs(spark, data_dir)
+    return recommend_pruned(postings, resumes)

@@ -98,3 +98,11 @@ def test_blocked_top_k_equals_brute_force(spark):
 def test_round_half_away_from_zero():
     vals = np.array([0.0000005, 0.4799625, 0.1234565, -0.0000015, 0.25])
     assert round_half_away(vals).tolist() == [0.000001, 0.479963, 0.123457, -0.000002, 0.25]
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_pruned_search_equals_exhaustive(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    pruned = sorted(tuple(r) for r in jobs.recommend_approx(spark, data_dir).collect())
+    exact = sorted(tuple(r) for r in jobs.recommend(spark, data_dir).collect())
+    assert pruned == exact
