@@ -2,8 +2,9 @@
 
 Training is data-parallel model averaging: each epoch the current weights (a few thousand
 floats) are broadcast, every shard of the training rows runs RMSprop one row per step in
-``applyInPandas``, and the shard models are averaged by row count on the driver.  With one
-shard this is exactly the serial one-row-per-step loop.  Shards are assigned by a hash of the
+``applyInPandas``, and the shard models are averaged by row count in a Spark aggregation
+(one row per parameter, so only the averaged model reaches the driver).  With one shard this
+is exactly the serial one-row-per-step loop.  Shards are assigned by a hash of the
 row key, so a rerun with the same seed reproduces the model.
 """
 
