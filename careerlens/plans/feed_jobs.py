@@ -59,10 +59,10 @@ def usable_id_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.id_verdicts(read_table(spark, data_dir, "feed_pages"))
 
 
-def unique_feed_postings(pages: DataFrame) -> DataFrame:
+def unique_feed_postings(pages: DataFrame, elements: DataFrame | None = None) -> DataFrame:
     """One record per usable id across the feed: first sighting's fields and sighting count."""
-    elements = feed.job_elements(pages).join(feed.crawl_starts(pages), "crawl_id")
-    return first_sightings(elements, FEED_ORDER)
+    elements = feed.job_elements(pages) if elements is None else elements
+    return first_sightings(elements.join(feed.crawl_starts(pages), "crawl_id"), FEED_ORDER)
 
 
 def feed_unique_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +76,10 @@ def store_for(spark: SparkSession, data_dir: str, run_dir: str) -> PostingStore:
 
 def ingest_pages(pages: DataFrame, store: PostingStore) -> DataFrame:
     """Insert every usable id of the feed that is not stored yet; return the inserted rows."""
-    verdicts = feed.id_verdicts(pages).collect()
-    log.info("feed elements by id verdict: %s", {r["reason"]: r["elements"] for r in verdicts})
-    return store.insert_new(unique_feed_postings(pages).select(*POSTING_FIELDS))
+    elements = feed.job_elements(pages)
+    verdicts = elements.groupBy("id_reason").agg(F.count(F.lit(1)).alias("n")).collect()
+    log.info("feed elements by id verdict: %s", {r["id_reason"]: r["n"] for r in verdicts})
+    return store.insert_new(unique_feed_postings(pages, elements).select(*POSTING_FIELDS))
 
 
 def ingest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
