@@ -83,24 +83,29 @@ FROM pairs
 """
 
 
-def recommend_sql(postings: str = "postings") -> str:
-    """Ten best pooled postings per candidate, over the posting rows ``postings``."""
-    pool_words = f"SELECT id, unnest(list_distinct(string_split(title, ' '))) AS word FROM {postings}"
+def recommend_sql(postings: str = "postings", tie_order: str = "id ASC") -> str:
+    """Ten best pooled postings per candidate, over the posting rows ``postings``.
+
+    A posting row is pooled when its title shares a word with a qualifying position; ties
+    in the rounded score follow ``tie_order``.
+    """
     pool = f"""
-        SELECT * FROM {postings} WHERE id IN (
-            SELECT t.id FROM ({pool_words}) t JOIN ({_POSITION_WORDS}) p ON t.word = p.word)"""
+        SELECT * FROM {postings} WHERE title IN (
+            SELECT t.title FROM (SELECT title, unnest(list_distinct(string_split(title, ' '))) AS word
+                                 FROM {postings}) t
+            JOIN ({_POSITION_WORDS}) p ON t.word = p.word)"""
     return f"""
 WITH c AS ({EMBED_CANDIDATES_SQL}),
-pool AS (SELECT id, title, company, {encoder_sql('description')} AS d FROM ({pool})),
+pool AS (SELECT *, {encoder_sql('description')} AS d FROM ({pool})),
 scored AS (
-    SELECT c.candidate_id, pool.id, pool.title, pool.company,
+    SELECT c.candidate_id, pool.*,
            round(0.4 * {cosine_sql('pool.d', 'c.objective_vec')}
                  + 0.4 * {cosine_sql('pool.d', 'c.skills_vec')}
                  + 0.2 * {cosine_sql('c.responsibilities_vec', 'c.objective_vec')}, 6) AS match_score
     FROM c, pool
 ),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY candidate_id ORDER BY match_score DESC, id ASC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY candidate_id ORDER BY match_score DESC, {tie_order}) AS rn
     FROM scored
 )
 SELECT candidate_id, id, coalesce(lower(title), '') AS title, coalesce(company, '') AS company, match_score
