@@ -13,13 +13,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careerlens.workspace import new_run_dir
+
 # Largest side, in rows, that is ever broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table below the checkpoint folder and read it back.
+
+    Used where one result feeds several branches (a count and a join, or two joins), so it is
+    computed a single time; the written copy also cuts the lineage, so a lost executor never
+    recomputes the inputs.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
                  max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join, broadcasting ``small`` only when it is counted to hold at most ``max_rows`` rows."""
+    """Join, broadcasting ``small`` only when it is counted to hold at most ``max_rows`` rows.
+
+    ``small`` is materialized first, so counting it does not compute it twice.  Above the
+    bound the join is left to a shuffle, which adaptive execution can split on hot keys.
+    """
+    small = materialize(small)
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
