@@ -16,6 +16,7 @@ never becomes one task.  Centres, radii and sizes (``k_clusters × dim`` numbers
 
 from __future__ import annotations
 
+import logging
 import math
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from careerlens.operators.joins import materialize
 from careerlens.operators.scoring import (
     CANDIDATE_VECTORS,
     DEFAULT_BLOCK_ROWS,
@@ -36,6 +38,8 @@ from careerlens.operators.scoring import (
     prepare_pool,
 )
 
+log = logging.getLogger(__name__)
+
 ROUTE_SCHEMA = T.StructType([T.StructField("candidate_id", T.LongType()), T.StructField("cluster", T.IntegerType())])
 
 
@@ -135,10 +139,16 @@ def pruned_top_k(candidate_vecs: DataFrame, pool: DataFrame, k: int = 10, dim: i
         keyed = expanded.join(cands, "candidate_id")
         return local_top_k(keyed, pool_keyed, ["cluster", "sub"], fields, k, dim)
 
-    first_pass = score_routes(cands.mapInPandas(route_first, ROUTE_SCHEMA))
+    sizes_df = spark.createDataFrame([(i, int(sz)) for i, sz in enumerate(sizes)], "cluster int, size long")
+    first_routes = materialize(cands.mapInPandas(route_first, ROUTE_SCHEMA), "routes")
+    first_pass = materialize(score_routes(first_routes), "first-pass")
     provisional = final_top_k(first_pass, fields, k).groupBy("candidate_id").agg(
         F.when(F.count(F.lit(1)) >= k, F.min("match_score")).alias("_threshold"))
     with_threshold = cands.join(provisional, "candidate_id", "left")
-    rest_schema = ROUTE_SCHEMA
-    second_pass = score_routes(with_threshold.mapInPandas(route_rest, rest_schema))
+    rest_routes = materialize(with_threshold.mapInPandas(route_rest, ROUTE_SCHEMA), "routes")
+    scored = first_routes.unionByName(rest_routes).join(F.broadcast(sizes_df), "cluster").agg(
+        F.sum("size").alias("pairs"), F.countDistinct("candidate_id").alias("n")).first()
+    if scored["n"]:
+        log.info("pruned search scored %d of %d pairs", scored["pairs"], scored["n"] * n_pool)
+    second_pass = score_routes(rest_routes)
     return final_top_k(first_pass.unionByName(second_pass), fields, k)
