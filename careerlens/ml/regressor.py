@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from careerlens.operators.joins import materialize
+
 HIDDEN = (64, 32, 16, 8)
 LEARNING_RATE = 1e-3
 EPOCHS = 10
@@ -135,36 +137,57 @@ def _unflatten(template: ScoreModel, flat: np.ndarray) -> ScoreModel:
                       arrays[2 * n:3 * n], arrays[3 * n:])
 
 
-SHARD_RESULT = T.StructType([T.StructField("rows", T.LongType()), T.StructField("params", T.ArrayType(T.DoubleType()))])
+SHARD_RESULT = T.StructType([
+    T.StructField("rows", T.LongType()),
+    T.StructField("params", T.ArrayType(T.DoubleType())),
+    T.StructField("train_sse", T.DoubleType()),
+    T.StructField("train_n", T.LongType()),
+    T.StructField("test_sse", T.DoubleType()),
+    T.StructField("test_n", T.LongType()),
+])
+
 
+def train_epoch(spark: SparkSession, labelled: DataFrame, model: ScoreModel, shards: int, seed: int,
+                lr: float = LEARNING_RATE) -> tuple[ScoreModel, dict[str, float]]:
+    """One epoch in one job: every shard first scores all its rows (train and test) with the
+    broadcast model, then trains on its train rows; shard models are averaged by row count.
 
-def train_epoch(spark: SparkSession, train: DataFrame, model: ScoreModel, shards: int, seed: int,
-                lr: float = LEARNING_RATE) -> ScoreModel:
-    """One epoch: every shard trains from the broadcast model; shard models are averaged."""
+    Returns the averaged model and each split's mean squared error before the updates.
+    """
     shared = spark.sparkContext.broadcast(_plain(model))
 
     def shard_pass(rows: pd.DataFrame) -> pd.DataFrame:
         start = _from_plain(shared.value)
         rows = rows.sort_values("_order", kind="mergesort")
         x = dense_features(rows["held_indices"], rows["required_indices"], start.n_held, start.n_required)
-        trained = train_rows(start, x, rows["label"].to_numpy(np.float64), lr)
-        return pd.DataFrame({"rows": [len(rows)], "params": [_flatten(trained).tolist()]})
-
-    keyed = train.withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed).cast("long"), "resume_id"), F.lit(shards))) \
+        y = rows["label"].to_numpy(np.float64)
+        errors = (forward(start, x) - y) ** 2 if len(rows) else np.zeros(0)
+        is_train = (rows["split"] == "train").to_numpy()
+        trained = train_rows(start, x[is_train], y[is_train], lr)
+        return pd.DataFrame({
+            "rows": [int(is_train.sum())], "params": [_flatten(trained).tolist()],
+            "train_sse": [float(errors[is_train].sum())], "train_n": [int(is_train.sum())],
+            "test_sse": [float(errors[~is_train].sum())], "test_n": [int((~is_train).sum())],
+        })
+
+    keyed = labelled.withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed).cast("long"), "resume_id"), F.lit(shards))) \
         .withColumn("_order", F.xxhash64(F.lit(seed + 1).cast("long"), "resume_id"))
-    results = keyed.groupBy("_shard").applyInPandas(shard_pass, SHARD_RESULT)
-    weighted = results.select("rows", F.posexplode("params").alias("pos", "value"))
+    results = materialize(keyed.groupBy("_shard").applyInPandas(shard_pass, SHARD_RESULT), "epoch")
+    shared.unpersist()
+    sums = results.agg(*[F.sum(c).alias(c) for c in ("train_sse", "train_n", "test_sse", "test_n")]).first()
+    mse = {split: sums[f"{split}_sse"] / sums[f"{split}_n"] for split in ("train", "test") if sums[f"{split}_n"]}
+    trained_rows = results.filter(F.col("rows") > 0)
+    weighted = trained_rows.select("rows", F.posexplode("params").alias("pos", "value"))
     averaged = weighted.groupBy("pos").agg(
         (F.sum(F.col("value") * F.col("rows")) / F.sum("rows")).alias("value")).collect()
-    shared.unpersist()
     if not averaged:
-        return model
+        return model, mse
     flat = np.zeros(len(averaged))
     for row in averaged:
         flat[row["pos"]] = row["value"]
     if not np.all(np.isfinite(flat)):
         raise FloatingPointError("training produced NaN weights")
-    return _unflatten(model, flat)
+    return _unflatten(model, flat), mse
 
 
 def predictions(spark: SparkSession, features: DataFrame, model: ScoreModel) -> DataFrame:
@@ -196,19 +219,21 @@ def fit(spark: SparkSession, labelled: DataFrame, n_held: int, n_required: int,
     The loss rows hold each split's MSE before every epoch's updates (epoch ``epochs`` is the
     final model).
     """
-    train = labelled.filter(F.col("split") == "train")
-    n_train = train.count()
+    n_train = labelled.filter(F.col("split") == "train").count()
     shards = max(1, math.ceil(n_train / rows_per_shard))
     model = init_model(n_held, n_required, seed=seed)
     losses = []
-    for epoch in range(epochs + 1):
-        mse = split_mse(spark, labelled, model)
+
+    def record(epoch: int, mse: dict[str, float]) -> None:
         for split_name, value in sorted(mse.items()):
             if value is None or not math.isfinite(value):
                 raise FloatingPointError(f"{split_name} loss is NaN at epoch {epoch}")
             losses.append((epoch, split_name, float(value)))
-        if epoch < epochs:
-            model = train_epoch(spark, train, model, shards, seed + epoch, lr)
+
+    for epoch in range(epochs):
+        model, mse = train_epoch(spark, labelled, model, shards, seed + epoch, lr)
+        record(epoch, mse)
+    record(epochs, split_mse(spark, labelled, model))
     return model, losses
 
 
