@@ -10,6 +10,11 @@ final, so it is inserted then.  When the input is exhausted, :func:`finish` runs
 load over everything landed, which adds the ids of runs that never closed (runs without an
 end page).  The store's anti join makes every step safe to repeat after a restart; the
 streaming checkpoint is the progress record.
+
+Cost: each micro-batch re-reads everything landed so far (pages are parsed and written once
+per micro-batch), so a trigger costs time in proportion to the landed total, not to the new
+rows.  Settled runs never change again, so an incremental version would keep per-run page
+flags and touch only runs that received pages.
 """
 
 from __future__ import annotations
@@ -49,7 +54,7 @@ def settled_elements(landed: DataFrame) -> DataFrame:
     frontier = runs.agg(F.min(F.when(~closed, order)).alias("frontier")).withColumn("_one", F.lit(1))
     tagged = runs.withColumn("_one", F.lit(1)).join(F.broadcast(frontier), "_one")
     settled = tagged.filter(F.col("frontier").isNull() | (order < F.col("frontier"))).select(*feed.RUN_KEY)
-    elements = feed.job_elements(landed).join(feed.crawl_starts(landed), "crawl_id")
+    elements = feed.job_elements(landed, flagged).join(feed.crawl_starts(landed), "crawl_id")
     return elements.join(settled, feed.RUN_KEY, "left_semi")
 
 
