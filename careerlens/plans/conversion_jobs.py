@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careerlens.operators.resumes import resume_report
-from careerlens.plans.feed_jobs import write_json_records
 from careerlens.plans.resume_jobs import write_report
 from careerlens.sources import csv_exports
+from careerlens.sources.files import write_json_records
 from careerlens.sources.tables import read_table
 from careerlens.workspace import new_run_dir
 

@@ -17,6 +17,7 @@ from careerlens.operators.ingest import PostingStore, first_sightings
 from careerlens.plans.matching_jobs import publish_recommendations, recommend_postings
 from careerlens.plans.posting_jobs import DEFAULT_AS_OF, publish_regional_report
 from careerlens.sources import feed, staged
+from careerlens.sources.files import write_json_records
 from careerlens.sources.tables import POSTING_FIELDS, read_table, table_path
 from careerlens.workspace import new_run_dir
 
@@ -32,11 +33,6 @@ STAGED_SCHEMA = T.StructType(
 )
 
 
-def write_json_records(df: DataFrame, path: str) -> None:
-    """Write records as JSON lines, keeping null fields as explicit nulls."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-
-
 def stage_pages(pages: DataFrame, run_dir: str) -> DataFrame:
     """Write the staged records of ``pages`` as JSON lines; log jobs collected per run."""
     path = f"{run_dir}/staged_records"

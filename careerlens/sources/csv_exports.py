@@ -31,7 +31,32 @@ def drop_index_column(df: DataFrame) -> DataFrame:
 def nulls_for_missing(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Turn whole-cell missing tokens into nulls in ``columns`` (all by default)."""
     targets = set(columns or df.columns)
-    return df.select(*[null_if_missing(F.col(c)).alias(c) if c in targets else F.col(c) for c in df.columns])
+    return df.select(*[null_if_missing(_column(c)).alias(c) if c in targets else _column(c) for c in df.columns])
+
+
+def _column(name: str):
+    """A top-level column by its exact name, even when the name holds a dot."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def nan_to_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Turn floating-point NaN into null in the numeric ``columns`` (all float columns by default)."""
+    floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    targets = floats & set(columns or floats)
+    return df.select(*[F.when(~F.isnan(_column(c)), _column(c)).alias(c) if c in targets else _column(c)
+                       for c in df.columns])
+
+
+def clean_column_names(df: DataFrame) -> DataFrame:
+    """Strip a leading byte-order mark from header names and turn ``x.1`` into ``x_1``."""
+    names = [c.lstrip("\ufeff") for c in df.columns]
+    names = [n.replace(".", "_") for n in names]
+    return df.toDF(*names)
+
+
+def coerce_numeric(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast text cells to the given numeric types; cells that do not parse become null."""
+    return df.select(*[_column(c).try_cast(types[c]).alias(c) if c in types else _column(c) for c in df.columns])
 
 
 def convert_job_listings(raw: DataFrame) -> DataFrame:
@@ -101,6 +126,23 @@ def list_cell_rejects(raw: DataFrame) -> DataFrame:
     )
 
 
+def nest_parallel_lists(groups: dict[str, list[str]]):
+    """For each group, its list-literal columns zipped by position into one array of structs.
+
+    The longest list sets the length and shorter lists pad with nulls; a missing or
+    unparsable list counts as empty.  Returns ``{group: Column}``.
+    """
+    sections = {}
+    for section, cols in groups.items():
+        arrays = []
+        for c in cols:
+            parsed = _parsed(c)
+            empty = T.ArrayType(T.ArrayType(T.StringType())) if c in NESTED_LIST_COLUMNS else T.ArrayType(T.StringType())
+            arrays.append(F.coalesce(F.when(parsed["is_list"], parsed["items"]), F.array().cast(empty)).alias(c))
+        sections[section] = F.arrays_zip(*arrays)
+    return sections
+
+
 def convert_resumes(raw: DataFrame) -> DataFrame:
     """Flat résumé rows to nested records.
 
@@ -117,14 +159,7 @@ def convert_resumes(raw: DataFrame) -> DataFrame:
         .when(skills["is_list"], skills["items"])
         .otherwise(F.array(F.col("skills")))
     )
-    sections = {}
-    for section, cols in RESUME_SECTIONS.items():
-        arrays = []
-        for c in cols:
-            parsed = _parsed(c)
-            empty = T.ArrayType(T.ArrayType(T.StringType())) if c in NESTED_LIST_COLUMNS else T.ArrayType(T.StringType())
-            arrays.append(F.coalesce(F.when(parsed["is_list"], parsed["items"]), F.array().cast(empty)).alias(c))
-        sections[section] = F.arrays_zip(*arrays)
+    sections = nest_parallel_lists(RESUME_SECTIONS)
     text = lambda c: null_if_missing(F.col(c))
     return raw.select(
         text("address").alias("address"),
