@@ -1,20 +1,23 @@
 """Continuous feed ingestion with Structured Streaming.
 
-Landed pages arrive in any order, late and repeated.  Each micro-batch is first written to a
-landed-pages table keyed by its batch id (a replayed batch overwrites its own folder, so
-landing is idempotent).  Then ids are inserted only where the decision can no longer change:
-runs are ordered as sightings are (crawl start, crawl, location order), a run is *closed* once
-its stop page and every page below it have landed, and the *settled* runs are those before
-the first run that is not closed.  The first sighting of an id within the settled runs is
-final, so it is inserted then.  When the input is exhausted, :func:`finish` runs the batch
-load over everything landed, which adds the ids of runs that never closed (runs without an
-end page).  The store's anti join makes every step safe to repeat after a restart; the
-streaming checkpoint is the progress record.
-
-Cost: each micro-batch re-reads everything landed so far (pages are parsed and written once
-per micro-batch), so a trigger costs time in proportion to the landed total, not to the new
-rows.  Settled runs never change again, so an incremental version would keep per-run page
-flags and touch only runs that received pages.
+Landed pages arrive in any order, late and repeated.  Each micro-batch is written to a landed
+table under its batch id and partitioned by crawl (a replayed batch overwrites its own folder,
+so landing is idempotent).  Ids are inserted only where the decision can no longer change:
+
+* runs are ordered as sightings are (crawl start, crawl, location order);
+* a run is *closed* once its stop page and every page below it have landed;
+* the *settled* runs are those before the first run that is not closed; the first sighting of
+  an id within them is final.
+
+The work per micro-batch is incremental.  Only the crawls that received pages are re-read
+(partition pruning on the crawl column) to refresh their runs' status in a small run-status
+table (one row per run, written as a new version per batch).  The settled frontier is found on
+that table, and pages are read again only for the crawls holding runs that became settled in
+this batch; their first sightings are inserted and the runs marked as done.  When the input
+is exhausted, :func:`finish` runs the batch load over everything landed once, which adds the
+ids of runs that never closed (runs without an end page).  The store's anti join makes every
+step safe to repeat after a restart; the streaming checkpoint and the status versions are the
+progress record.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from careerlens.operators.ingest import PostingStore, first_sightings
+from careerlens.operators.joins import materialize
 from careerlens.sources import feed
 from careerlens.sources.tables import POSTING_FIELDS
 
@@ -38,31 +42,95 @@ FEED_PAGE_SCHEMA = T.StructType([
 ])
 
 RUN_ORDER = ["crawl_start", "crawl_id", "location_order"]
+SIGHTING_ORDER = [*RUN_ORDER, "page", "position"]
+
+STATUS_SCHEMA = T.StructType([
+    T.StructField("crawl_id", T.LongType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("location_order", T.IntegerType()),
+    T.StructField("crawl_start", T.TimestampNTZType()),
+    T.StructField("closed", T.BooleanType()),
+    T.StructField("inserted", T.BooleanType()),
+])
 
 
-def settled_elements(landed: DataFrame) -> DataFrame:
-    """Kept job elements of the runs whose outcome and order can no longer change."""
-    flagged = feed.pages_with_stops(landed)
+def read_landed(spark: SparkSession, landed_dir: str, crawls: list[int] | None = None) -> DataFrame:
+    """Landed pages, optionally only of ``crawls`` (read by partition pruning)."""
+    pages = spark.read.option("basePath", landed_dir).parquet(f"{landed_dir}/batch=*")
+    pages = pages.withColumn("crawl_id", F.col("crawl_id").cast("long"))
+    if crawls is not None:
+        pages = pages.filter(F.col("crawl_id").isin(crawls))
+    return pages.select(*[f.name for f in FEED_PAGE_SCHEMA.fields])
+
+
+def run_status(pages: DataFrame) -> DataFrame:
+    """Per run of ``pages``: its order keys and whether it is closed."""
+    flagged = feed.pages_with_stops(pages)
     runs = flagged.groupBy(*feed.RUN_KEY).agg(
         F.min("location_order").alias("location_order"),
         F.max("stop_page").alias("stop_page"),
         F.count(F.when(F.col("page") < F.col("stop_page"), 1)).alias("below"),
-    ).join(feed.crawl_starts(landed), "crawl_id")
+    ).join(feed.crawl_starts(pages), "crawl_id")
     closed = F.col("stop_page").isNotNull() & (F.col("below") == F.col("stop_page") - 1)
-    order = F.struct(*RUN_ORDER)
-    # One row (a global aggregate), attached to every run through a broadcast join.
-    frontier = runs.agg(F.min(F.when(~closed, order)).alias("frontier")).withColumn("_one", F.lit(1))
-    tagged = runs.withColumn("_one", F.lit(1)).join(F.broadcast(frontier), "_one")
-    settled = tagged.filter(F.col("frontier").isNull() | (order < F.col("frontier"))).select(*feed.RUN_KEY)
-    elements = feed.job_elements(landed, flagged).join(feed.crawl_starts(landed), "crawl_id")
-    return elements.join(settled, feed.RUN_KEY, "left_semi")
+    return runs.select("crawl_id", "location", "location_order", "crawl_start", closed.alias("closed"))
 
 
-def insert_settled(landed: DataFrame, store: PostingStore) -> DataFrame:
-    """Insert the first sightings found in settled runs that are not stored yet."""
-    firsts = first_sightings(settled_elements(landed), ["crawl_start", "crawl_id", "location_order", "page",
-                                                        "position"])
-    return store.insert_new(firsts.select(*POSTING_FIELDS))
+def settled_flags(status: DataFrame) -> DataFrame:
+    """``status`` with ``settled``: the run and every run before it are closed."""
+    order = F.struct(*RUN_ORDER)
+    # One row (a global aggregate over the run table), attached to every run by a broadcast join.
+    frontier = status.agg(F.min(F.when(~F.col("closed"), order)).alias("frontier")).withColumn("_one", F.lit(1))
+    tagged = status.withColumn("_one", F.lit(1)).join(F.broadcast(frontier), "_one")
+    settled = F.col("frontier").isNull() | (order < F.col("frontier"))
+    return tagged.withColumn("settled", settled).drop("_one", "frontier")
+
+
+class StreamState:
+    """The versioned run-status table of one ingestion stream."""
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark = spark
+        self.state_dir = state_dir.rstrip("/")
+
+    def latest(self) -> DataFrame:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.state_dir)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return self.spark.createDataFrame([], STATUS_SCHEMA)
+        versions = sorted(s.getPath().getName() for s in fs.listStatus(path)
+                          if s.getPath().getName().startswith("v=") and
+                          fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
+        if not versions:
+            return self.spark.createDataFrame([], STATUS_SCHEMA)
+        return self.spark.read.schema(STATUS_SCHEMA).parquet(f"{self.state_dir}/{versions[-1]}")
+
+    def write(self, status: DataFrame, batch_id: int) -> DataFrame:
+        path = f"{self.state_dir}/v={batch_id:012d}"
+        status.select(*[f.name for f in STATUS_SCHEMA.fields]).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(STATUS_SCHEMA).parquet(path)
+
+
+def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landed_dir: str,
+                  state: StreamState, store: PostingStore) -> None:
+    """Land one micro-batch and insert the ids of runs that became settled."""
+    batch.write.mode("overwrite").partitionBy("crawl_id").parquet(f"{landed_dir}/batch={batch_id}")
+    touched = [r["crawl_id"] for r in batch.select("crawl_id").distinct().collect()]
+    previous = state.latest()
+    fresh = run_status(read_landed(spark, landed_dir, touched)).join(
+        previous.select(*feed.RUN_KEY, "inserted"), feed.RUN_KEY, "left").withColumn(
+        "inserted", F.coalesce(F.col("inserted"), F.lit(False)))
+    kept = previous.filter(~F.col("crawl_id").isin(touched))
+    status = materialize(settled_flags(kept.unionByName(fresh.select(*[f.name for f in STATUS_SCHEMA.fields]))),
+                         "stream-status")
+    newly = status.filter(F.col("settled") & ~F.col("inserted")).select(*feed.RUN_KEY)
+    crawls = [r["crawl_id"] for r in newly.select("crawl_id").distinct().collect()]
+    if crawls:
+        pages = read_landed(spark, landed_dir, crawls)
+        elements = feed.job_elements(pages).join(feed.crawl_starts(pages), "crawl_id")
+        firsts = first_sightings(elements.join(newly, feed.RUN_KEY, "left_semi"), SIGHTING_ORDER)
+        store.insert_new(firsts.select(*POSTING_FIELDS))
+    state.write(status.withColumn("inserted", F.col("inserted") | F.col("settled")), batch_id)
 
 
 def start(spark: SparkSession, landing_dir: str, landed_dir: str, store: PostingStore,
@@ -70,10 +138,10 @@ def start(spark: SparkSession, landing_dir: str, landed_dir: str, store: Posting
     """Start the ingestion stream over parquet files arriving in ``landing_dir``."""
     pages = (spark.readStream.schema(FEED_PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
              .parquet(landing_dir))
+    state = StreamState(spark, f"{landed_dir}_status")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landed_dir}/batch={batch_id}")
-        insert_settled(spark.read.schema(FEED_PAGE_SCHEMA).parquet(landed_dir), store)
+        process_batch(spark, batch, batch_id, landed_dir, state, store)
 
     return pages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir).start()
 
@@ -82,6 +150,5 @@ def finish(spark: SparkSession, landed_dir: str, store: PostingStore) -> DataFra
     """End of input: load everything landed with the batch rules; return all inserted rows."""
     from careerlens.plans.feed_jobs import ingest_pages
 
-    landed = spark.read.schema(FEED_PAGE_SCHEMA).parquet(landed_dir).drop("batch")
-    ingest_pages(landed, store)
+    ingest_pages(read_landed(spark, landed_dir), store)
     return store.appended()
