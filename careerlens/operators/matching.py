@@ -77,6 +77,12 @@ def relevant_postings(postings: DataFrame, qualified: DataFrame) -> DataFrame:
     return pooled.select(*columns)
 
 
+def fill_defaults(df: DataFrame, defaults: dict[str, str]) -> DataFrame:
+    """Replace nulls in the named text columns by their defaults (other columns unchanged)."""
+    return df.select(*[F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults else F.col(c)
+                       for c in df.columns])
+
+
 def prepare_candidates(qualified: DataFrame) -> DataFrame:
     """Candidate id, defaulted and lower-cased position, and the skills joined as one text."""
     return qualified.select(

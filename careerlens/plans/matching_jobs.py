@@ -101,12 +101,13 @@ def recommend_postings(postings: DataFrame, resumes: DataFrame, k: int = TOP_K,
     tie_fields = tuple(POSTING_FIELDS[1:]) if distinct_rows else ()
     pool = pool.withColumn("description_vec", hashed_bag_of_words(F.col("description")))
     best = top_k_matches(candidate_vectors(resumes), pool, k=k, tie_fields=tie_fields)
-    return best.select(
-        "candidate_id", "id",
-        F.coalesce(F.lower(F.col("title")), F.lit("")).alias("title"),
-        F.coalesce(F.col("company"), F.lit("")).alias("company"),
-        "match_score",
-    )
+    return recommendation_rows(best)
+
+
+def recommendation_rows(best: DataFrame) -> DataFrame:
+    """Output rows: lower-cased title, and '' for a missing title or company."""
+    rows = best.select("candidate_id", "id", F.lower(F.col("title")).alias("title"), "company", "match_score")
+    return ops.fill_defaults(rows, {"title": "", "company": ""})
 
 
 def publish_recommendations(recs: DataFrame, run_dir: str) -> DataFrame:
@@ -141,13 +142,7 @@ def recommend_pruned(postings: DataFrame, resumes: DataFrame, k: int = TOP_K) ->
     qualified = ops.qualified_resumes(resumes)
     pool = ops.relevant_postings(postings, qualified).withColumn(
         "description_vec", hashed_bag_of_words(F.col("description")))
-    best = pruned_top_k(candidate_vectors(resumes), pool, k=k)
-    return best.select(
-        "candidate_id", "id",
-        F.coalesce(F.lower(F.col("title")), F.lit("")).alias("title"),
-        F.coalesce(F.col("company"), F.lit("")).alias("company"),
-        "match_score",
-    )
+    return recommendation_rows(pruned_top_k(candidate_vectors(resumes), pool, k=k))
 
 
 def recommend_approx(spark: SparkSession, data_dir: str) -> DataFrame:
