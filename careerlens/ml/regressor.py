@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from careerlens.operators.joins import materialize
 
 HIDDEN = (64, 32, 16, 8)
 LEARNING_RATE = 1e-3
@@ -172,19 +171,24 @@ def train_epoch(spark: SparkSession, labelled: DataFrame, model: ScoreModel, sha
 
     keyed = labelled.withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed).cast("long"), "resume_id"), F.lit(shards))) \
         .withColumn("_order", F.xxhash64(F.lit(seed + 1).cast("long"), "resume_id"))
-    results = materialize(keyed.groupBy("_shard").applyInPandas(shard_pass, SHARD_RESULT), "epoch")
+    results = keyed.groupBy("_shard").applyInPandas(shard_pass, SHARD_RESULT)
+    # One aggregation per epoch: parameters are averaged by training rows, and the error sums
+    # ride along as four extra positions (-4..-1) that are summed plainly.
+    errors = F.array(*[F.col(c).cast("double") for c in ("train_sse", "train_n", "test_sse", "test_n")])
+    exploded = results.select("rows", F.posexplode("params").alias("pos", "value")).unionByName(
+        results.select(F.lit(0).cast("long").alias("rows"),
+                       F.posexplode(errors).alias("pos", "value")).withColumn("pos", F.col("pos") - 4))
+    totals = exploded.groupBy("pos").agg(
+        F.sum(F.col("value") * F.col("rows")).alias("weighted"), F.sum("rows").alias("rows"),
+        F.sum("value").alias("total")).collect()
     shared.unpersist()
-    sums = results.agg(*[F.sum(c).alias(c) for c in ("train_sse", "train_n", "test_sse", "test_n")]).first()
+    by_pos = {r["pos"]: r for r in totals}
+    sums = {name: by_pos[i - 4]["total"] for i, name in enumerate(("train_sse", "train_n", "test_sse", "test_n"))}
     mse = {split: sums[f"{split}_sse"] / sums[f"{split}_n"] for split in ("train", "test") if sums[f"{split}_n"]}
-    trained_rows = results.filter(F.col("rows") > 0)
-    weighted = trained_rows.select("rows", F.posexplode("params").alias("pos", "value"))
-    averaged = weighted.groupBy("pos").agg(
-        (F.sum(F.col("value") * F.col("rows")) / F.sum("rows")).alias("value")).collect()
-    if not averaged:
+    params = sorted(p for p in by_pos if p >= 0)
+    if not params or not by_pos[params[0]]["rows"]:
         return model, mse
-    flat = np.zeros(len(averaged))
-    for row in averaged:
-        flat[row["pos"]] = row["value"]
+    flat = np.array([by_pos[p]["weighted"] / by_pos[p]["rows"] for p in params])
     if not np.all(np.isfinite(flat)):
         raise FloatingPointError("training produced NaN weights")
     return _unflatten(model, flat), mse
