@@ -46,11 +46,10 @@ def hashed_bag_of_words(text: Column, dim: int = ENCODER_DIM,
     buckets = F.transform(
         kept, lambda t: (F.conv(F.substring(F.md5(t), 1, 8), 16, 10).cast("long") % dim).cast("int")
     )
-    zero_counts = F.array_repeat(F.lit(0), dim)
-    counts = F.aggregate(
-        buckets, zero_counts,
-        lambda acc, b: F.transform(acc, lambda v, i: v + F.when(i == b, 1).otherwise(0)),
-        lambda acc: F.transform(acc, lambda v: v.cast("float")),
-    )
+    # The bucket list is bound once to the lambda variable ``bs`` (Catalyst would otherwise
+    # re-evaluate the hashing inside every per-bucket lambda), then counted bucket by bucket.
+    counts = F.transform(F.array(buckets), lambda bs: F.transform(
+        F.sequence(F.lit(0), F.lit(dim - 1)),
+        lambda b: F.size(F.filter(bs, lambda x: x == b)).cast("float")))[0]
     zeros = F.array_repeat(F.lit(0.0).cast("float"), dim)
     return F.when(is_blank(text), zeros).otherwise(counts)
