@@ -101,11 +101,51 @@ def test_job_descriptions_whole_table(spark, data_root, folder):
         r.company_profile is not None for r in got)
 
 
-def test_convert_and_report_matches_report_of_converted(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
-    from careerlens.operators.resumes import resume_report
-
-    got = sorted(tuple(r) for r in conversion_jobs.convert_and_report_resumes(spark, data_dir).collect())
-    raw = spark.read.parquet(table_path(data_dir, "resume_rows"))
-    want = sorted(tuple(r) for r in resume_report(csv_exports.convert_resumes(raw)).collect())
-    assert got == want and len(got) > 0
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_convert_and_report_matches_plain_python(spark, data_root, folder):
+    from tests import resume_reading
+
+    data_dir = f"{data_root}/{folder}"
+    got = {tuple(r) for r in conversion_jobs.convert_and_report_resumes(spark, data_dir).collect()}
+    want = resume_reading.report(pd.read_parquet(table_path(data_dir, "resume_rows")))
+    assert got == want and got
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_job_description_literals_whole_table(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    frame = pd.read_parquet(table_path(data_dir, "job_descriptions"))
+    missing = lambda v: v is None or v in NA_TOKENS
+
+    def benefits(v):
+        if missing(v):
+            return None
+        try:
+            value = ast.literal_eval(v)
+        except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
+            return None
+        if isinstance(value, (set, frozenset, list)) and all(isinstance(x, str) for x in value):
+            return tuple(sorted(set(value)))
+        return None
+
+    def profile(v):
+        if missing(v):
+            return None
+        try:
+            d = json.loads(v)
+        except ValueError:
+            try:
+                d = ast.literal_eval(v)
+            except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
+                return None
+        if not isinstance(d, dict):
+            return None
+        return tuple(sorted((str(k), None if x is None else x if isinstance(x, str) else json.dumps(x))
+                            for k, x in d.items()))
+
+    want = sorted(((benefits(b), profile(p)) for b, p in zip(frame["benefits"], frame["company_profile"])),
+                  key=repr)
+    got = sorted(((tuple(r.benefits) if r.benefits is not None else None,
+                   tuple(sorted(r.company_profile.items())) if r.company_profile is not None else None)
+                  for r in conversion_jobs.convert_job_descriptions(spark, data_dir).collect()), key=repr)
+    assert got == want
