@@ -75,3 +75,19 @@ def test_learns_a_planted_target(spark):
     assert final["test"] <= 0.8 * base
     assert final["train"] < first["train"]
     assert sorted({e for e, _, _ in losses}) == list(range(11))
+
+
+def test_predictions_beat_the_mean_on_held_out_resumes(spark, data_root):
+    from careerlens.plans import model_jobs
+
+    data_dir = f"{data_root}/sf0.1"
+    preds = model_jobs.predict_score(spark, data_dir)
+    resumes = spark.read.parquet(f"{data_dir}/resumes.parquet")
+    split = model_jobs.split_train_test(spark, data_dir)
+    joined = preds.join(split, "resume_id").join(resumes.select("resume_id", "matched_score"), "resume_id")
+    mean = joined.filter("split = 'train'").agg(F.avg("matched_score")).first()[0]
+    test = joined.filter("split = 'test'")
+    mse = test.agg(F.avg((F.col("predicted_score") - F.col("matched_score")) ** 2)).first()[0]
+    base = test.agg(F.avg((F.col("matched_score") - F.lit(mean)) ** 2)).first()[0]
+    assert preds.count() == resumes.count()
+    assert mse <= 0.8 * base
