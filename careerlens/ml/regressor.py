@@ -255,7 +255,7 @@ MODEL_SCHEMA = T.StructType([
 def save_model(spark: SparkSession, model: ScoreModel, path: str) -> None:
     rows = [(i, int(w.shape[0]), int(w.shape[1]), w.ravel().tolist(), b.tolist(), model.n_held, model.n_required)
             for i, (w, b) in enumerate(zip(model.weights, model.biases))]
-    spark.createDataFrame(rows, MODEL_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+    spark.createDataFrame(rows, MODEL_SCHEMA).coalesce(1).write.parquet(path)
 
 
 def load_model(spark: SparkSession, path: str) -> ScoreModel:

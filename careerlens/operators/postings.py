@@ -8,6 +8,8 @@ materialized once and every report scans the written copy.
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from careerlens.functions.dates import parse_posting_date
 from careerlens.functions.text import split_words
 from careerlens.operators.counting import by_count, count_labels
+from careerlens.workspace import latest_version, write_once
 
 REGION_NAME = "California"
 REGION_CODE = "CA"
@@ -30,16 +33,27 @@ def filter_region(postings: DataFrame, name: str = REGION_NAME, code: str = REGI
 
 
 def materialize_subset(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return a scan of the written copy.
+    """Replace the subset table at ``path`` with ``df`` and return a scan of the new copy.
 
-    Refuses to overwrite a table that ``df`` itself reads.
+    The table is a folder of versions; the new rows are committed as a new, later version, so
+    readers of :func:`current_subset` switch at once and nothing older is deleted.  Refuses
+    when ``df`` itself reads from the table.
     """
     target = path.rstrip("/")
     for source in df.inputFiles():
         if source.startswith(target + "/") or source.rstrip("/") == target:
-            raise ValueError(f"refusing to overwrite {path}: the subset reads from it")
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+            raise ValueError(f"refusing to replace {path}: the subset reads from it")
+    version = f"{target}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    write_once(df, version)
+    return df.sparkSession.read.parquet(version)
+
+
+def current_subset(spark, path: str) -> DataFrame:
+    """The latest committed version of a subset table written by :func:`materialize_subset`."""
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no committed subset under {path}")
+    return spark.read.parquet(version)
 
 
 def title_word_counts(regional: DataFrame, above: int = 5) -> DataFrame:

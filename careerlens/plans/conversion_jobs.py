@@ -37,7 +37,7 @@ def convert_resume_rows(raw: DataFrame, run_dir: str) -> DataFrame:
     """Convert the résumé CSV rows, give each row an id, write them once and return the copy."""
     converted = csv_exports.convert_resumes(raw).withColumn("resume_id", F.monotonically_increasing_id())
     path = f"{run_dir}/resumes"
-    converted.write.mode("overwrite").parquet(path)
+    converted.write.parquet(path)
     return raw.sparkSession.read.parquet(path)
 
 

@@ -39,7 +39,7 @@ def stage_pages(pages: DataFrame, run_dir: str) -> DataFrame:
     write_json_records(feed.staged_records(pages), path)
     written = pages.sparkSession.read.schema(STAGED_SCHEMA).json(path)
     per_run = written.groupBy("crawl_id", "location_order").agg(F.count(F.lit(1)).alias("jobs"))
-    per_run.write.mode("overwrite").parquet(f"{run_dir}/jobs_per_run")
+    per_run.write.parquet(f"{run_dir}/jobs_per_run")
     return written
 
 

@@ -113,7 +113,7 @@ def recommendation_rows(best: DataFrame) -> DataFrame:
 def publish_recommendations(recs: DataFrame, run_dir: str) -> DataFrame:
     """Write the recommendations table and return a scan of it."""
     path = f"{run_dir}/recommendations"
-    recs.write.mode("overwrite").parquet(path)
+    recs.write.parquet(path)
     return recs.sparkSession.read.parquet(path)
 
 

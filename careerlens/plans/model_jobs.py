@@ -24,10 +24,10 @@ def resume_features(resumes: DataFrame, run_dir: str) -> tuple[DataFrame, int, i
     """Vocabulary and multi-hot features of all résumés, written once; returns sizes too."""
     spark = resumes.sparkSession
     vocab_path = f"{run_dir}/vocabulary"
-    features.skill_vocabulary(resumes).write.mode("overwrite").parquet(vocab_path)
+    features.skill_vocabulary(resumes).write.parquet(vocab_path)
     vocab = spark.read.parquet(vocab_path)
     feats_path = f"{run_dir}/features"
-    features.multi_hot_features(resumes, vocab).write.mode("overwrite").parquet(feats_path)
+    features.multi_hot_features(resumes, vocab).write.parquet(feats_path)
     n_held, n_required = features.vocabulary_sizes(vocab)
     return spark.read.parquet(feats_path), n_held, n_required
 
@@ -52,7 +52,7 @@ def train_score_model(resumes: DataFrame, run_dir: str, seed: int = SPLIT_SEED)
     model_path = f"{run_dir}/model"
     regressor.save_model(spark, model, model_path)
     loss_path = f"{run_dir}/losses"
-    spark.createDataFrame(losses, "epoch int, split string, mse double").write.mode("overwrite").parquet(loss_path)
+    spark.createDataFrame(losses, "epoch int, split string, mse double").write.parquet(loss_path)
     return model_path, spark.read.parquet(loss_path)
 
 

@@ -52,7 +52,7 @@ def experience_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_report(report: DataFrame, path: str) -> DataFrame:
     """Write a ``(report, label, count)`` table, log each report's row count, return the copy."""
-    report.write.mode("overwrite").parquet(path)
+    report.write.parquet(path)
     written = report.sparkSession.read.parquet(path)
     for row in written.groupBy("report").agg(F.count(F.lit(1)).alias("rows")).collect():
         log.info("report %s: %d rows", row["report"], row["rows"])

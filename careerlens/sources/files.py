@@ -69,4 +69,4 @@ def read_resumes_json(spark: SparkSession, path: str, schema: T.StructType | Non
 
 def write_json_records(df: DataFrame, path: str) -> None:
     """Write records as JSON lines, keeping null fields as explicit nulls."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    df.write.option("ignoreNullFields", "false").json(path)

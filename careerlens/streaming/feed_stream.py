@@ -1,8 +1,8 @@
 """Continuous feed ingestion with Structured Streaming.
 
-Landed pages arrive in any order, late and repeated.  Each micro-batch is written to a landed
-table under its batch id and partitioned by crawl (a replayed batch overwrites its own folder,
-so landing is idempotent).  Ids are inserted only where the decision can no longer change:
+Landed pages arrive in any order, late and repeated.  Each micro-batch is committed once to a
+landed table under its batch id, partitioned by crawl (a replayed batch finds its folder
+committed and leaves it as is, so landing is idempotent).  Ids are inserted only where the decision can no longer change:
 
 * runs are ordered as sightings are (crawl start, crawl, location order);
 * a run is *closed* once its stop page and every page below it have landed;
@@ -30,6 +30,7 @@ from careerlens.operators.ingest import PostingStore, first_sightings
 from careerlens.operators.joins import materialize
 from careerlens.sources import feed
 from careerlens.sources.tables import POSTING_FIELDS
+from careerlens.workspace import latest_version, write_once
 
 FEED_PAGE_SCHEMA = T.StructType([
     T.StructField("crawl_id", T.LongType()),
@@ -93,28 +94,21 @@ class StreamState:
         self.state_dir = state_dir.rstrip("/")
 
     def latest(self) -> DataFrame:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.state_dir)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
+        version = latest_version(self.spark, self.state_dir)
+        if version is None:
             return self.spark.createDataFrame([], STATUS_SCHEMA)
-        versions = sorted(s.getPath().getName() for s in fs.listStatus(path)
-                          if s.getPath().getName().startswith("v=") and
-                          fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
-        if not versions:
-            return self.spark.createDataFrame([], STATUS_SCHEMA)
-        return self.spark.read.schema(STATUS_SCHEMA).parquet(f"{self.state_dir}/{versions[-1]}")
+        return self.spark.read.schema(STATUS_SCHEMA).parquet(version)
 
     def write(self, status: DataFrame, batch_id: int) -> DataFrame:
         path = f"{self.state_dir}/v={batch_id:012d}"
-        status.select(*[f.name for f in STATUS_SCHEMA.fields]).write.mode("overwrite").parquet(path)
+        write_once(status.select(*[f.name for f in STATUS_SCHEMA.fields]), path)
         return self.spark.read.schema(STATUS_SCHEMA).parquet(path)
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landed_dir: str,
                   state: StreamState, store: PostingStore) -> None:
     """Land one micro-batch and insert the ids of runs that became settled."""
-    batch.write.mode("overwrite").partitionBy("crawl_id").parquet(f"{landed_dir}/batch={batch_id}")
+    write_once(batch, f"{landed_dir}/batch={batch_id}", partition_by=["crawl_id"])
     touched = [r["crawl_id"] for r in batch.select("crawl_id").distinct().collect()]
     previous = state.latest()
     fresh = run_status(read_landed(spark, landed_dir, touched)).join(
