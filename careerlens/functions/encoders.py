@@ -33,9 +33,9 @@ def model_encoder(load: Callable[[], Callable[[list[str]], np.ndarray]], dim: in
             values = texts.tolist()
             blank = [t is None or not str(t).strip() for t in values]
             out = np.zeros((len(values), dim), dtype=np.float32)
-            todo = [i for i, b in enumerate(blank) if not b]
-            for start in range(0, len(todo), batch_rows):
-                chunk = todo[start:start + batch_rows]
+            pending = [i for i, b in enumerate(blank) if not b]
+            for start in range(0, len(pending), batch_rows):
+                chunk = pending[start:start + batch_rows]
                 out[chunk] = np.asarray(model([values[i] for i in chunk]), dtype=np.float32)
             yield pd.Series(list(out))
 
