@@ -100,3 +100,28 @@ def test_stop_rule_and_first_sighting(spark, tmp_path):
     assert sorted(inserted) == [1, 2]
     assert inserted[2].title == "b" and inserted[2].location == "Texas"
     assert feed_jobs.ingest_pages(pages, store).count() == 0
+
+
+def test_repeated_page_keeps_earliest_then_smaller_body(spark):
+    import datetime as dt
+    import json
+
+    t0 = dt.datetime(2026, 1, 1)
+    body = lambda ids: json.dumps({"jobs": [{"id": i, "title": f"t{i}"} for i in ids]})
+    rows = [
+        # page 1 landed twice at the same time with different content: the smaller body wins
+        (1, "Ohio", 1, 1, 200, t0, body([2])),
+        (1, "Ohio", 1, 1, 200, t0, body([1])),
+        # page 2 landed again later with other content: the earlier landing wins
+        (1, "Ohio", 1, 2, 200, t0 + dt.timedelta(minutes=1), body([3])),
+        (1, "Ohio", 1, 2, 200, t0 + dt.timedelta(days=2), body([4])),
+        # an exact repeat counts once
+        (1, "Ohio", 1, 3, 200, t0 + dt.timedelta(minutes=2), body([5])),
+        (1, "Ohio", 1, 3, 200, t0 + dt.timedelta(minutes=2), body([5])),
+    ]
+    pages = spark.createDataFrame(rows, "crawl_id long, location string, location_order int, page int, "
+                                  "status int, fetched_at timestamp_ntz, body string")
+    staged = sorted((r.page, r.raw_id) for r in feed_jobs.feed.staged_records(pages).collect())
+    assert staged == [(1, "1"), (2, "3"), (3, "5")]
+    summary = feed_jobs.feed.crawl_summary(pages).first()
+    assert (summary.pages_landed, summary.pages_kept, summary.jobs_kept, summary.stop_page) == (3, 3, 3, None)
