@@ -125,3 +125,30 @@ def test_repeated_page_keeps_earliest_then_smaller_body(spark):
     assert staged == [(1, "1"), (2, "3"), (3, "5")]
     summary = feed_jobs.feed.crawl_summary(pages).first()
     assert (summary.pages_landed, summary.pages_kept, summary.jobs_kept, summary.stop_page) == (3, 3, 3, None)
+
+
+def test_staged_batches_skip_bad_files_and_keep_first_record(spark, tmp_path):
+    import datetime as dt
+    import json
+
+    t0 = dt.datetime(2026, 2, 1)
+    good = json.dumps([{"id": 7, "title": "first"}, {"id": "8"}, {"id": 0}, {"title": "no id"}], indent=4)
+    later = json.dumps([{"id": "7", "title": "second"}, {"id": 9, "company": None}])
+    rows = [
+        (1, t0, "a.json", good),
+        (2, t0 + dt.timedelta(hours=1), "b.json", None),          # file missing
+        (3, t0 + dt.timedelta(hours=2), "c.json", good[:40]),     # cut off mid-array
+        (4, t0 + dt.timedelta(hours=3), "d.json", "[1, 2]"),      # not an array of objects
+        (5, t0 + dt.timedelta(hours=4), "e.json", later),
+        (6, t0 + dt.timedelta(hours=5), "f.json", good),          # re-staged copy
+    ]
+    batches = spark.createDataFrame(rows, "batch_id long, staged_at timestamp_ntz, file_name string, payload string")
+    base = tmp_path / "base"
+    spark.createDataFrame([(9, "stored")], "id long, title string").selectExpr(
+        "id", "title", *[f"cast(null as string) as {f}" for f in FIELDS if f != "title"]).write.parquet(str(base))
+    store = PostingStore(spark, str(base), str(tmp_path / "log"))
+    inserted = {r.id: r for r in feed_jobs.load_batches(batches, store).collect()}
+    assert sorted(inserted) == [7, 8]
+    assert inserted[7].title == "first" and inserted[7].batch_id == 1
+    assert inserted[8].title == ""
+    assert feed_jobs.load_batches(batches, store).count() == 0
