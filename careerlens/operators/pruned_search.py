@@ -76,7 +76,7 @@ def pruned_top_k(candidate_vecs: DataFrame, pool: DataFrame, k: int = 10, dim: i
         return final_top_k(local_top_k(candidate_vecs.withColumn("g", F.lit(0)), with_unit.withColumn("g", F.lit(0)),
                                        ["g"], fields, k, dim), fields, k)
     n_clusters = max(1, min(n_pool, int(math.sqrt(n_pool))))
-    kmeans = KMeans(k=n_clusters, seed=seed, maxIter=20, featuresCol="_f", predictionCol="cluster")
+    kmeans = KMeans(k=n_clusters, seed=seed, maxIter=10, featuresCol="_f", predictionCol="cluster")
     vectors = with_unit.withColumn("_f", array_to_vector("_u"))
     model = kmeans.fit(vectors)
     centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
