@@ -2,7 +2,8 @@
 
 Landed pages arrive in any order, late and repeated.  Each micro-batch is committed once to a
 landed table under its batch id, partitioned by crawl (a replayed batch finds its folder
-committed and leaves it as is, so landing is idempotent).  Ids are inserted only where the decision can no longer change:
+committed and leaves it as is, so landing is idempotent).  Ids are inserted only where the
+decision can no longer change:
 
 * runs are ordered as sightings are (crawl start, crawl, location order);
 * a run is *closed* once its stop page and every page below it have landed;
