@@ -152,3 +152,22 @@ def test_staged_batches_skip_bad_files_and_keep_first_record(spark, tmp_path):
     assert inserted[7].title == "first" and inserted[7].batch_id == 1
     assert inserted[8].title == ""
     assert feed_jobs.load_batches(batches, store).count() == 0
+
+
+def test_first_sighting_follows_crawl_start_across_crawls(spark):
+    import datetime as dt
+    import json
+
+    t0 = dt.datetime(2026, 3, 1)
+    body = lambda title: json.dumps({"jobs": [{"id": 42, "title": title}]})
+    rows = [
+        # crawl 1 has the smaller id but starts a day later than crawl 2
+        (1, "Iowa", 1, 1, 200, t0 + dt.timedelta(days=1), body("from crawl 1")),
+        (2, "Utah", 44, 1, 200, t0, body("from crawl 2")),
+        # a late page of crawl 1 does not move its start earlier than its first landing
+        (1, "Iowa", 1, 2, 200, t0 + dt.timedelta(days=3), json.dumps({"jobs": []})),
+    ]
+    pages = spark.createDataFrame(rows, "crawl_id long, location string, location_order int, page int, "
+                                  "status int, fetched_at timestamp_ntz, body string")
+    firsts = feed_jobs.unique_feed_postings(pages).collect()
+    assert [(r.id, r.title, r.location, r.sightings) for r in firsts] == [(42, "from crawl 2", "Utah", 2)]
