@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careerlens.operators.resumes import resume_report
-from careerlens.plans.resume_jobs import write_report
+from careerlens.plans.resume_jobs import publish_resume_report
 from careerlens.sources import csv_exports
 from careerlens.sources.files import write_json_records
 from careerlens.sources.tables import read_table
@@ -45,4 +44,4 @@ def convert_and_report_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the raw résumé CSV, then build the daily report from the written records."""
     run_dir = new_run_dir(spark, "convert-report")
     converted = convert_resume_rows(read_table(spark, data_dir, "resume_rows"), run_dir)
-    return write_report(resume_report(converted), f"{run_dir}/report")
+    return publish_resume_report(converted, f"{run_dir}/report")

@@ -86,3 +86,18 @@ def test_recent_postings_have_no_upper_bound(spark):
     df = _postings(spark, [_posting(date=d) for d in ["2026-05-31", "2026-05-30T23:59:59", "2027-01-01"]])
     got = sorted(r.date for r in post_ops.recent_postings(df, dt.datetime(2026, 6, 30)).collect())
     assert got == ["2026-05-31", "2027-01-01"]
+
+
+def test_a_failing_report_leaves_the_others_published(spark, tmp_path):
+    from careerlens.plans.resume_jobs import publish_resume_report
+
+    entry = (None, "BSc", None, None, None, "Math")
+    rows = [(1, ["SQL", "Go"], [entry]), (2, ["SQL"], [entry])]
+    schema = ("resume_id long, skills array<string>, education array<struct<educational_institution_name:string,"
+              " degree_names:string, passing_years:string, educational_results:string, result_types:string,"
+              " major_field_of_studies:string>>")
+    # no languages section: the two language reports cannot be built
+    resumes = spark.createDataFrame(rows, schema)
+    got = sorted(tuple(r) for r in publish_resume_report(resumes, str(tmp_path / "report")).collect())
+    assert got == [("top_degrees", "BSc", 2), ("top_majors", "Math", 2),
+                   ("top_skills", "Go", 1), ("top_skills", "SQL", 2)]
