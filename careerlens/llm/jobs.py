@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careerlens.llm import packing, token_counts, token_files
+from careerlens.llm import packing, personal_data, token_counts, token_files
 from careerlens.llm.tokens import tokenizer_path
 from careerlens.sources.tables import read_table
 from careerlens.workspace import new_run_dir
@@ -40,3 +40,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, data_dir, "documents"),
                                   tokenizer_path("byte_bpe_50k.json"), end_id=0,
                                   capacity=SEQUENCE_TOKENS).drop("ids")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and place the personal data of every document."""
+    base = [kind.name for kind in personal_data.BASE_KINDS]
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents")).select("doc_id", "pii_spans")
+    counts = [F.size(personal_data.of_kinds(F.col("pii_spans"), [kind])).cast("long").alias(f"n_{kind}")
+              for kind in base]
+    first = personal_data.of_kinds(F.col("pii_spans"), base)
+    return found.select("doc_id", *counts, F.sha2(personal_data.describe_spans(first), 256).alias("base_sha256"),
+                        personal_data.describe_spans(F.col("pii_spans")).alias("spans"))
