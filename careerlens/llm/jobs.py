@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careerlens.llm import packing, personal_data, token_counts, token_files
+from careerlens.llm import packing, personal_data, quality, token_counts, token_files
 from careerlens.llm.tokens import tokenizer_path
 from careerlens.sources.tables import read_table
 from careerlens.workspace import new_run_dir
 
 TOKEN_LIMIT = 512
 SEQUENCE_TOKENS = 2048
+# Lower than one half, since a good text lost costs more than a poor one kept.
+QUALITY_SCORE = 0.3
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +53,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     first = personal_data.of_kinds(F.col("pii_spans"), base)
     return found.select("doc_id", *counts, F.sha2(personal_data.describe_spans(first), 256).alias("base_sha256"),
                         personal_data.describe_spans(F.col("pii_spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality as the labelled ones mark it."""
+    scores = quality.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scores.withColumn("predicted", (F.col("score") >= QUALITY_SCORE).cast("int"))
