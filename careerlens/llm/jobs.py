@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careerlens.llm import packing, personal_data, quality, token_counts, token_files
+from careerlens.llm import packing, personal_data, quality, token_counts, token_files, vector_search
 from careerlens.llm.tokens import tokenizer_path
 from careerlens.sources.tables import read_table
 from careerlens.workspace import new_run_dir
@@ -18,6 +18,9 @@ TOKEN_LIMIT = 512
 SEQUENCE_TOKENS = 2048
 # Lower than one half, since a good text lost costs more than a poor one kept.
 QUALITY_SCORE = 0.3
+VECTOR_SCALE = 64
+NEIGHBOURS = 20
+QUERY_STEP = 20
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +62,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality as the labelled ones mark it."""
     scores = quality.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return scores.withColumn("predicted", (F.col("score") >= QUALITY_SCORE).cast("int"))
+
+
+def nearest_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the vectors with the largest inner products."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", vector_search.scaled(F.col("embedding"), VECTOR_SCALE).alias("vector"))
+    queries = vectors.filter(F.col("vec_id") % QUERY_STEP == 0)
+    return vector_search.top_products(vectors, queries, NEIGHBOURS)
