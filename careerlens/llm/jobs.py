@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careerlens.llm import packing, personal_data, quality, token_counts, token_files, vector_search
+from careerlens.llm import (
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    token_counts,
+    token_files,
+    vector_search,
+)
 from careerlens.llm.tokens import tokenizer_path
 from careerlens.sources.tables import read_table
 from careerlens.workspace import new_run_dir
@@ -70,3 +78,9 @@ def nearest_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", vector_search.scaled(F.col("embedding"), VECTOR_SCALE).alias("vector"))
     queries = vectors.filter(F.col("vec_id") % QUERY_STEP == 0)
     return vector_search.top_products(vectors, queries, NEIGHBOURS)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, and which document of a group stays."""
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), 3, 85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
