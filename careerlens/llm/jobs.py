@@ -13,7 +13,9 @@ from careerlens.llm import (
     near_duplicates,
     packing,
     personal_data,
+    phrase_automata,
     quality,
+    suffix_arrays,
     token_counts,
     token_files,
     vector_search,
@@ -84,3 +86,15 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and which document of a group stays."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), 3, 85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without byte strings that occur earlier in the corpus."""
+    left = suffix_arrays.remove_repeated_strings(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that earlier documents hold."""
+    left = phrase_automata.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

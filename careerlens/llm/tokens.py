@@ -172,12 +172,12 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     return at[before & _SOLID_LEAD[data[at + 1]]]
 
 
-def in_chunks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts hold about ``_CHUNK_BYTES`` bytes, one row at least."""
+def in_chunks(batch: pa.RecordBatch, column: str, size: int = _CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose texts hold about ``size`` bytes, one row at least."""
     ends, _ = text_bytes(batch.column(column))
     at = 0
     while at < batch.num_rows:
-        to = max(at + 1, int(np.searchsorted(ends, ends[at] + _CHUNK_BYTES, side="right")) - 1)
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] + size, side="right")) - 1)
         yield batch.slice(at, to - at)
         at = to
 
