@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careerlens.llm import (
+    decontamination,
     near_duplicates,
     packing,
     personal_data,
@@ -98,3 +99,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that earlier documents hold."""
     left = phrase_automata.remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with the number of edited words."""
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
