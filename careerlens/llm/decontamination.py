@@ -87,7 +87,7 @@ class ItemIndex:
     keys: np.ndarray
     owners: np.ndarray
     pair_bits: np.ndarray
-    pairs: np.ndarray
+    pairs: dict[int, np.ndarray]  # by length of item
 
     @staticmethod
     def build(ids: list[int], words: list[np.ndarray]) -> ItemIndex:
@@ -97,17 +97,19 @@ class ItemIndex:
             row[:len(own)] = own
         keys = embedding_keys(padded, size)
         order = np.argsort(keys.reshape(-1))
-        pairs = np.unique(np.concatenate([run_hashes(w, 2) for w in words]))
+        pairs = {n: np.unique(np.concatenate([run_hashes(w, 2) for w in words if len(w) == n]))
+                 for n in np.unique(size).tolist()}
         bits = np.zeros(_PAIR_BITS, dtype=bool)
-        bits[(pairs % np.uint64(_PAIR_BITS)).astype(np.int64)] = True
+        for own in pairs.values():
+            bits[(own % np.uint64(_PAIR_BITS)).astype(np.int64)] = True
         return ItemIndex(ids, words, np.unique(size), keys.reshape(-1)[order], order // keys.shape[1], bits, pairs)
 
     def windows(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and lengths of the item-sized windows with enough word pairs of items."""
         pairs = run_hashes(words, 2)
         hit = self.pair_bits[(pairs % np.uint64(_PAIR_BITS)).astype(np.int64)]
-        place = np.flatnonzero(hit)
-        hit[place] = np.isin(pairs[place], self.pairs)
+        # One word over and over makes one pair over and over, which counts once.
+        hit[1:] &= pairs[1:] != pairs[:-1]
         count = np.concatenate([[0], np.cumsum(hit)])
         # A window with enough pairs has three within eight places somewhere.
         dense = np.flatnonzero(count[np.minimum(np.arange(len(pairs)) + _NEAR, len(pairs))] - count[:-1] >= 3)
@@ -116,10 +118,14 @@ class ItemIndex:
         np.add.at(reach, np.minimum(dense + _NEAR, len(words)), -1)
         near = np.flatnonzero(np.cumsum(reach[:-1]) > 0)
         ends = starts[np.searchsorted(starts, near, side="right")]
+        place = np.flatnonzero(hit)
         found, sizes = [], []
         for length in self.lengths.tolist():
+            own = place[np.isin(pairs[place], self.pairs[length])]
             inside = near[near + length <= ends]
-            enough = inside[count[inside + length - 1] - count[inside] >= length - 1 - 2 * allowed_edits(length)]
+            held = np.searchsorted(own, inside + length - 1) - np.searchsorted(own, inside)
+            # A window may begin or end within one word over and over.
+            enough = inside[held >= length - 2 - 2 * allowed_edits(length)]
             found.append(enough)
             sizes.append(np.full(len(enough), length))
         return np.concatenate(found), np.concatenate(sizes)
