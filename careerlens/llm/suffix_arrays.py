@@ -146,7 +146,7 @@ def earlier_windows(contents: list[np.ndarray], ranks: list[np.ndarray]) -> list
     return [marked[start:start + len(own)] for start, own in zip(starts, ranks)]
 
 
-BYTES = Unit(window=WINDOW, run=16, split=text_bytes, within_document=True, earlier=earlier_windows)
+BYTES = Unit(window=WINDOW, run=32, split=text_bytes, within_document=True, earlier=earlier_windows)
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
