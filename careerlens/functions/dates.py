@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd, optionally followed by THH:mm:ss and a dot with 1 to 7 fraction digits.
-POSTING_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(T([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,7}))?)?$"
+POSTING_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(T([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,7}))?)?\z"
 
 
 def parse_posting_date(text: Column) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import ast
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -21,8 +22,8 @@ NA_TOKENS = [
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-# Largest cell, in characters, handed to the literal parser; longer cells count as unparsable.
-MAX_LITERAL_CHARS = 1_000_000
+# Halves of UTF-16 pairs, which escapes in a cell can name but no text can hold.
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
 def is_missing(cell: Column) -> Column:
@@ -35,7 +36,7 @@ def null_if_missing(cell: Column) -> Column:
 
 
 def _literal(text):
-    if text is None or len(text) > MAX_LITERAL_CHARS:
+    if text is None:
         return None, False
     try:
         return ast.literal_eval(text), True
@@ -46,9 +47,7 @@ def _literal(text):
 def _as_text(value):
     if value is None:
         return None
-    if isinstance(value, str):
-        return value
-    return str(value)
+    return _LONE_SURROGATE.sub("\ufffd", value if isinstance(value, str) else str(value))
 
 
 LIST_TYPE = T.StructType([
@@ -100,7 +99,7 @@ def parse_string_set_literal(cells: pd.Series) -> pd.Series:
     for text in cells:
         value, ok = _literal(text)
         if ok and isinstance(value, (set, frozenset, list)) and all(isinstance(v, str) for v in value):
-            out.append(sorted(set(value)))
+            out.append(sorted({_as_text(v) for v in value}))
         else:
             out.append(None)
     return pd.Series(out, dtype=object)
@@ -108,18 +107,21 @@ def parse_string_set_literal(cells: pd.Series) -> pd.Series:
 
 @F.pandas_udf(T.MapType(T.StringType(), T.StringType()))
 def parse_text_map(cells: pd.Series) -> pd.Series:
-    """A JSON object or Python dict literal as a map of keys to their values as text."""
+    """A JSON object or Python dict literal as a map of keys to their values as text.
+
+    Null if the cell is neither, or holds a value that JSON cannot express, such as a set.
+    """
     out = []
     for text in cells:
         value = None
-        if text is not None and len(text) <= MAX_LITERAL_CHARS:
+        if text is not None:
             try:
                 value = json.loads(text)
-            except ValueError:
+            except (ValueError, RecursionError):
                 value, _ = _literal(text)
-        if isinstance(value, dict):
-            out.append({str(k): (None if v is None else v if isinstance(v, str) else json.dumps(v))
-                        for k, v in value.items()})
-        else:
+        try:
+            out.append({_as_text(str(k)): _as_text(v if v is None or isinstance(v, str) else json.dumps(v))
+                        for k, v in value.items()} if isinstance(value, dict) else None)
+        except (TypeError, ValueError, RecursionError):
             out.append(None)
     return pd.Series(out, dtype=object)

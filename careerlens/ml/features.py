@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from careerlens.operators.joins import join_checked
 
 VOCAB_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -53,7 +52,7 @@ def skill_vocabulary(resumes: DataFrame) -> DataFrame:
 def _indices(resumes: DataFrame, terms: DataFrame, vocab: DataFrame, kind: str) -> DataFrame:
     mine = terms.filter(F.col("kind") == kind).select("resume_id", "term")
     words = vocab.filter(F.col("kind") == kind).select("term", "term_index")
-    hits = join_checked(mine, words, "term")
+    hits = mine.join(words, "term")
     return hits.groupBy("resume_id").agg(F.array_sort(F.collect_set("term_index")).alias(f"{kind}_indices"))
 
 

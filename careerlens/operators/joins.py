@@ -1,11 +1,9 @@
-"""Join helpers for skewed keys and sides of unknown size.
+"""Join helpers for skewed keys and shared inputs.
 
-* :func:`join_checked` broadcasts a side only after counting it, and otherwise leaves the
-  join to a shuffle (which adaptive execution can still split when a key is hot).
-* :func:`salted_join` spreads each hot key of an equi-join over ``salts`` tasks: rows of the
-  larger side get a pseudo-random salt, the other side's rows for that key are copied once
-  per salt.  Only keys above ``hot_rows`` are salted, and at most ``max_hot_keys`` of them,
-  so the broadcast hot-key table has a proven size bound; other keys join unchanged.
+:func:`salted_join` spreads each hot key of an equi-join over ``salts`` tasks: rows of the larger
+side get a pseudo-random salt, the other side's rows for that key are copied once per salt.  Only
+keys above ``hot_rows`` are salted; other keys join unchanged.  No join here forces a broadcast:
+adaptive execution broadcasts a side once its measured bytes are small.
 """
 
 from __future__ import annotations
@@ -15,9 +13,6 @@ from pyspark.sql import functions as F
 
 from careerlens.workspace import new_run_dir
 
-# Largest side, in rows, that is ever broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as a Parquet table below the checkpoint folder and read it back.
@@ -31,37 +26,23 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join, broadcasting ``small`` only when it is counted to hold at most ``max_rows`` rows.
-
-    ``small`` is materialized first, so counting it does not compute it twice.  Above the
-    bound the join is left to a shuffle, which adaptive execution can split on hot keys.
-    """
-    small = materialize(small)
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
-
-def hot_keys(left: DataFrame, right: DataFrame, key: str, hot_rows: int,
-             max_hot_keys: int) -> DataFrame:
-    """Keys holding more than ``hot_rows`` rows on either side (at most ``max_hot_keys``)."""
+def hot_keys(left: DataFrame, right: DataFrame, key: str, hot_rows: int) -> DataFrame:
+    """Keys holding more than ``hot_rows`` rows on either side."""
     lc = left.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     rc = right.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     both = lc.unionByName(rc).groupBy(key).agg(F.max("_n").alias("_n"))
-    return both.filter(F.col("_n") > hot_rows).orderBy(F.col("_n").desc()).limit(max_hot_keys).select(
-        key, F.lit(True).alias("_hot"))
+    return both.filter(F.col("_n") > hot_rows).select(key, F.lit(True).alias("_hot"))
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, spread_by: Column,
-                salts: int = 32, hot_rows: int = 100_000, max_hot_keys: int = 10_000) -> DataFrame:
+                salts: int = 32, hot_rows: int = 100_000) -> DataFrame:
     """Inner equi-join on ``key`` that splits hot keys over ``salts`` tasks.
 
     ``spread_by`` is a column of ``left`` that varies between its rows (an id); it picks each
     left row's salt, so the split is repeatable.  The result equals ``left.join(right, key)``.
     """
-    hot = F.broadcast(hot_keys(left, right, key, hot_rows, max_hot_keys))
+    # Written once, so that both sides see the same keys.
+    hot = materialize(hot_keys(left, right, key, hot_rows), "hot-keys")
     lhs = left.join(hot, key, "left").withColumn(
         "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(spread_by), F.lit(salts))).otherwise(0)
     ).drop("_hot")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careerlens.functions.text import hashed_bag_of_words, skills_text, split_words
-from careerlens.operators.joins import join_checked, salted_join
+from careerlens.operators.joins import salted_join
 from careerlens.sources.tables import POSTING_FIELDS
 
 QUALIFYING_SCORE = 0.85
@@ -64,7 +64,7 @@ def pooled_titles(postings: DataFrame, qualified: DataFrame) -> DataFrame:
     title_words = _distinct_text_words(postings, "title", "title")
     position_words = qualified.select(
         F.explode(split_words(F.col("job_position_name"))).alias("word")).distinct()
-    return join_checked(title_words, position_words, "word", "left_semi").select("title").distinct()
+    return title_words.join(position_words, "word", "left_semi").select("title").distinct()
 
 
 def relevant_postings(postings: DataFrame, qualified: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def relevant_postings(postings: DataFrame, qualified: DataFrame) -> DataFrame:
     Rows are kept whole, so a pool built from records with repeated ids keeps each record.
     """
     columns = postings.columns
-    pooled = join_checked(postings, pooled_titles(postings, qualified), "title", "left_semi")
+    pooled = postings.join(pooled_titles(postings, qualified), "title", "left_semi")
     return pooled.select(*columns)
 
 

@@ -63,21 +63,23 @@ def publish_resume_report(resumes: DataFrame, path: str) -> DataFrame:
     """The daily résumé report written to ``path`` for charting.
 
     Each of the five reports is written to its own ``report=<name>`` folder of the table, so a
-    report that fails (while planning or while running) is logged and left out and the others
-    are still published.  The table reads back as one ``(report, label, count)`` table.
+    report that fails (while planning or while running) does not keep the others from being
+    published; an error at the end then names it.  The table reads back as one
+    ``(report, label, count)`` table.
     """
     spark = resumes.sparkSession
-    written = []
+    written, failed = [], {}
     for name, build in ops.report_builders().items():
         try:
             rows = build(resumes).select(F.col("label").cast("string"), F.col("count").cast("long"))
             rows.write.parquet(f"{path}/report={name}")
         except Exception as err:
             log.warning("report %s not published: %s", name, err)
+            failed[name] = err
             continue
         written.append(name)
-    if not written:
-        return spark.createDataFrame([], ops.REPORT_SCHEMA)
+    if failed:
+        raise RuntimeError(f"reports not published: {', '.join(failed)}") from next(iter(failed.values()))
     table = spark.read.schema(ops.REPORT_SCHEMA).option("basePath", path).parquet(
         *[f"{path}/report={name}" for name in written])
     table = table.select("report", "label", "count")

@@ -80,8 +80,8 @@ def convert_job_descriptions(raw: DataFrame) -> DataFrame:
     from a JSON object or dict literal.  Undecodable cells become null and the row stays.
     """
     clean = nulls_for_missing(drop_index_column(raw))
-    job_id = F.when(F.col("job_id").rlike(r"^[0-9]+(\.0)?$"),
-                    F.regexp_replace("job_id", r"\.0$", "").try_cast("long"))
+    job_id = F.when(F.col("job_id").rlike(r"^[0-9]+(\.0)?\z"),
+                    F.regexp_replace("job_id", r"\.0\z", "").try_cast("long"))
     typed = {
         "job_id": job_id,
         "benefits": parse_string_set_literal(F.col("benefits")),

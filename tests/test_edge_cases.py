@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from careerlens.operators import postings as post_ops
 from careerlens.operators import resumes as resume_ops
 from careerlens.functions.dates import parse_posting_date
@@ -98,6 +101,38 @@ def test_a_failing_report_leaves_the_others_published(spark, tmp_path):
               " major_field_of_studies:string>>")
     # no languages section: the two language reports cannot be built
     resumes = spark.createDataFrame(rows, schema)
-    got = sorted(tuple(r) for r in publish_resume_report(resumes, str(tmp_path / "report")).collect())
+    path = str(tmp_path / "report")
+    with pytest.raises(RuntimeError, match="top_languages"):
+        publish_resume_report(resumes, path)
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select("report", "label", "count").collect())
     assert got == [("top_degrees", "BSc", 2), ("top_majors", "Math", 2),
                    ("top_skills", "Go", 1), ("top_skills", "SQL", 2)]
+
+
+def test_one_bad_cell_does_not_stop_a_job(spark):
+    from careerlens.functions.literals import parse_list_literal, parse_text_map
+
+    # deliberately broken and oversized cells, made up for the test
+    long_list = "[" + ", ".join(["'skill'"] * 150_000) + "]"
+    cells = [(1, "{'Sector': {'IT', 'X'}}"), (2, '{"Sector": "\\ud83d"}'), (3, "[" * 100_000), (4, long_list),
+             (5, "['\\ud83d', 'SQL']")]
+    df = spark.createDataFrame(cells, "id int, cell string")
+    rows = {r.id: r for r in df.select("id", parse_text_map("cell").alias("map"), parse_list_literal("cell").alias("list")).collect()}
+    assert rows[1].map is None and rows[3].map is None and not rows[3].list.is_list
+    assert rows[2].map == {"Sector": "\ufffd"}
+    assert rows[4].list.is_list and len(rows[4].list["items"]) == 150_000
+    assert rows[5].list["items"] == ["\ufffd", "SQL"]
+
+
+def test_a_final_newline_is_not_part_of_a_date(spark):
+    df = spark.createDataFrame([("2026-05-31\n",), ("2026-05-31",)], "d string")
+    assert [r.v is None for r in df.select(parse_posting_date(F.col("d")).alias("v")).collect()] == [True, False]
+
+
+def test_a_repeated_key_does_not_end_a_run(spark):
+    from careerlens.sources.feed import parse_pages
+
+    body = '{"jobs": [{"id": 1, "title": "a", "title": "b"}, {"id": 2}]}'
+    df = spark.createDataFrame([(200, body)], "status int, body string")
+    row = parse_pages(df).select("stop_reason", "n_jobs", F.col("jobs")[0].cast("map<string,string>").alias("job")).first()
+    assert (row.stop_reason, row.n_jobs, row.job["title"]) == (None, 2, "b")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from careerlens.operators.joins import hot_keys, join_checked, salted_join
+from careerlens.operators.joins import hot_keys, salted_join
 
 
 def test_salted_join_equals_plain_join_with_a_hot_key(spark):
@@ -15,16 +15,8 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     right = spark.range(200).select(
         F.col("id").alias("rid"), F.when(F.col("id") < 20, F.lit("hot")).otherwise(
             F.concat(F.lit("w"), (F.col("id") % 60).cast("string"))).alias("word"))
-    hot = [r.word for r in hot_keys(left, right, "word", hot_rows=500, max_hot_keys=10).collect()]
+    hot = [r.word for r in hot_keys(left, right, "word", hot_rows=500).collect()]
     assert hot == ["hot"]
     salted = salted_join(left, right, "word", spread_by=F.col("lid"), salts=8, hot_rows=500)
     plain = left.join(right, "word")
     assert sorted(salted.select("lid", "rid", "word").collect()) == sorted(plain.select("lid", "rid", "word").collect())
-
-
-def test_checked_join_without_broadcast_above_the_bound(spark):
-    big = spark.range(100).withColumnRenamed("id", "k")
-    small = spark.range(50).withColumnRenamed("id", "k")
-    joined = join_checked(big, small, "k", max_rows=10)
-    plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert joined.count() == 50 and "BroadcastNestedLoopJoin" not in plan
