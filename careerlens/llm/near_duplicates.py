@@ -7,10 +7,14 @@
    of bins are bucket keys.
 3. A bucket links its members to its smallest id only: as many candidate links as members, never
    their pairs.  Linked documents form a family.
-4. Only within families are sets compared.  A large family is cut into blocks of bounded size, each
-   pair of blocks is one small task, and what leaves it is one link for each document at most.
-
-Family members meet whatever bucket they shared, so a pair is compared even if no bucket held both.
+4. Only within families are sets compared.  A family is cut into blocks of bounded size.  First each
+   block is compared on its own, with a few members of the family that visit every block and so tie
+   the copies of all blocks together.
+5. In a family of several blocks, documents outside its largest group then meet all other members.
+   Those of the largest group are linked already and need not be compared with each other.
+
+Each task is small, and what leaves it is one link for each document at most.  Family members meet
+whatever bucket they shared, so a pair is compared even if no bucket held both.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careerlens.llm.components import components
@@ -36,6 +40,8 @@ BAND_BINS = 5
 # A block of a family holds about this many documents, and shingles.
 BLOCK_DOCS = 100
 BLOCK_SHINGLES = 100_000
+# Members, on average, that visit every block of their family.
+VISITORS = 10
 
 _EMPTY = np.uint64(2 ** 64 - 1)
 _BINS = BANDS * BAND_BINS
@@ -146,17 +152,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     docs.join(families.hint("shuffle_hash"), F.col("doc_id") == F.col("member")).select("doc_id", "family", "text") \
         .mapInArrow(full_sets, "doc_id long, family long, n long, shingles binary").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    sets.groupBy("family").agg(F.greatest(
+    sets.groupBy("family").agg(F.count(F.lit(1)).alias("members"), F.greatest(
         F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks")) \
         .write.parquet(f"{folder}/blocks")
 
-    # Block x meets block y in the task (smaller, larger); within one block all are compared.
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = sets.join(spark.read.parquet(f"{folder}/blocks"), "family").withColumn("block", block).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "family", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
-        (F.col("block") > F.col("other")).alias("second"), "doc_id", "shingles")
-
     def confirmed(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["second", "doc_id"], ignore_index=True)
         across = frame["x"].iloc[0] != frame["y"].iloc[0]
@@ -168,8 +167,39 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         found = groups != np.arange(len(groups))
         return pd.DataFrame({"a": ids[found], "b": ids[groups[found]]})
 
-    links = dealt.groupBy("family", "x", "y").applyInPandas(confirmed, "a long, b long")
-    joined = components(links)
+    def linked(dealt: DataFrame, name: str) -> DataFrame:
+        dealt.groupBy("family", "x", "y").applyInPandas(confirmed, "a long, b long").write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def all_of(count: str) -> Column:
+        return F.sequence(F.lit(0), F.col(count) - 1)
+
+    placed = sets.join(spark.read.parquet(f"{folder}/blocks"), "family").withColumn(
+        "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    visits = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.ceil(F.col("members") / VISITORS)) == 0
+    # Within a block x equals y, and all are compared.
+    near = linked(placed.withColumn("x", F.explode(F.when(visits, all_of("blocks")).otherwise(F.array("block")))).select(
+        "family", "x", F.col("x").alias("y"), F.lit(False).alias("second"), "doc_id", "shingles"), "links-within")
+
+    groups = components(near).select(F.col("id").alias("member"), F.col("component").alias("group"))
+    split = placed.filter("blocks > 1").select("family", "doc_id").join(groups, F.col("doc_id") == F.col("member"), "left") \
+        .select("family", "doc_id", F.coalesce("group", "doc_id").alias("group"))
+    largest = split.groupBy("family", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("family").agg(
+        F.max(F.struct("n", "group"))["group"].alias("largest"))
+    split.join(largest, "family").filter("group != largest").select("family", F.col("doc_id").alias("member")) \
+        .write.parquet(f"{folder}/apart")
+    apart = spark.read.parquet(f"{folder}/apart")
+    # Blocks of documents apart (x) meet blocks of all members (y, from -1 down, so that x never equals y).
+    open_ = placed.join(apart.groupBy("family").agg(F.count(F.lit(1)).alias("n_apart")), "family").withColumn(
+        "apart_blocks", F.least("blocks", F.ceil(F.col("n_apart") * F.col("blocks") / F.col("members"))).cast("int"))
+    columns = ["family", "x", "y", "second", "doc_id", "shingles"]
+    every = open_.withColumn("x", F.explode(all_of("apart_blocks"))).withColumn("y", -1 - F.col("block")) \
+        .withColumn("second", F.lit(True)).select(columns)
+    lone = open_.join(apart.select("member"), F.col("doc_id") == F.col("member"), "left_semi") \
+        .withColumn("x", F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("apart_blocks")).cast("int")) \
+        .withColumn("y", F.explode(F.sequence(F.lit(-1), -F.col("blocks"), F.lit(-1)))).withColumn("second", F.lit(False)).select(columns)
+    far = linked(lone.unionByName(every), "links-across")
+    joined = components(near.unionByName(far))
     classes.join(joined, F.col("first_id") == F.col("id"), "left").select(
         "digest", "n_shingles", F.coalesce("component", "first_id").alias("component_id")).write.parquet(f"{folder}/named")
     named = spark.read.parquet(f"{folder}/named")
