@@ -203,7 +203,8 @@ def predictions(spark: SparkSession, features: DataFrame, model: ScoreModel) ->
         m = _from_plain(shared.value)
         for batch in batches:
             x = dense_features(batch["held_indices"], batch["required_indices"], m.n_held, m.n_required)
-            yield batch.assign(predicted_score=forward(m, x) if len(batch) else np.zeros(0))
+            # The last bits of a matrix product depend on the batch; equal rows must score equally.
+            yield batch.assign(predicted_score=np.round(forward(m, x), 9) if len(batch) else np.zeros(0))
 
     return features.mapInPandas(score, schema)
 

@@ -8,13 +8,18 @@ common word such as ``Engineer``, is therefore handled once; hot words are salte
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careerlens.functions.text import hashed_bag_of_words, skills_text, split_words
 from careerlens.operators.joins import salted_join
 from careerlens.sources.tables import POSTING_FIELDS
 
+# Turns a text column into a column of vectors, all of one length.
+Encoder = Callable[[Column], Column]
+
 QUALIFYING_SCORE = 0.85
 DEFAULT_POSITION = "Unknown Position"
 
@@ -96,16 +101,16 @@ def prepare_candidates(qualified: DataFrame) -> DataFrame:
 
 def embed_postings(postings: DataFrame) -> DataFrame:
     """``(id, description_vec)`` with the default encoder."""
-    return postings.select("id", hashed_bag_of_words(F.col("description")).alias("description_vec"))
+    return embed_texts(postings, "id", "description", "description_vec")
 
 
-def embed_candidates(candidates: DataFrame) -> DataFrame:
+def embed_candidates(candidates: DataFrame, encoder: Encoder = hashed_bag_of_words) -> DataFrame:
     """Objective, skills-text and responsibilities vectors of each prepared candidate."""
     return candidates.select(
         "candidate_id",
-        hashed_bag_of_words(F.col("career_objective")).alias("objective_vec"),
-        hashed_bag_of_words(F.col("skills_text")).alias("skills_vec"),
-        hashed_bag_of_words(F.col("responsibilities_1")).alias("responsibilities_vec"),
+        encoder(F.col("career_objective")).alias("objective_vec"),
+        encoder(F.col("skills_text")).alias("skills_vec"),
+        encoder(F.col("responsibilities_1")).alias("responsibilities_vec"),
     )
 
 

@@ -11,7 +11,7 @@ import datetime as dt
 import time
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careerlens.functions.dates import parse_posting_date
@@ -32,19 +32,14 @@ def filter_region(postings: DataFrame, name: str = REGION_NAME, code: str = REGI
     return postings.filter(location.contains(name.lower()) | (location == F.lit(code.lower())))
 
 
-def materialize_subset(df: DataFrame, path: str) -> DataFrame:
+def materialize_subset(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the subset table at ``path`` with ``df`` and return a scan of the new copy.
 
     The table is a folder of versions; the new rows are committed as a new, later version, so
-    readers of :func:`current_subset` switch at once and nothing older is deleted.  Refuses
-    when ``df`` itself reads from the table.
+    readers of :func:`current_subset` switch at once and nothing older is changed or deleted.
     """
-    target = path.rstrip("/")
-    for source in df.inputFiles():
-        if source.startswith(target + "/") or source.rstrip("/") == target:
-            raise ValueError(f"refusing to replace {path}: the subset reads from it")
-    version = f"{target}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    write_once(df, version)
+    version = f"{path.rstrip('/')}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    write_once(df, version, partition_by)
     return df.sparkSession.read.parquet(version)
 
 
@@ -118,3 +113,45 @@ def regional_report(regional: DataFrame, as_of: dt.datetime, above: int = 5, n:
     recent = recent_postings(regional, as_of, days).agg(F.count(F.lit(1)).alias("count")).select(
         F.lit("recent").alias("report"), F.lit(None).cast("string").alias("label"), "count")
     return words.unionByName(types).unionByName(companies).unionByName(recent)
+
+
+def region_subsets(postings: DataFrame, regions: DataFrame) -> DataFrame:
+    """Postings with ``region_order``, once for every region (location_order, location, state_code) they lie in.
+
+    The rule is that of :func:`filter_region`.  It is tried on distinct location texts only; the
+    postings then join on their text, so their number never multiplies the number of regions.
+    """
+    text = F.lower("text")
+    names = regions.select(F.col("location_order").alias("region_order"), F.lower("location").alias("name"),
+                           F.lower("state_code").alias("code"))
+    places = postings.select(F.col("location").alias("text")).distinct().join(
+        names, text.contains(F.col("name")) | (text == F.col("code"))).select("text", "region_order")
+    return postings.join(places, F.col("location") == F.col("text")).drop("text")
+
+
+def region_reports(subsets: DataFrame, regions: DataFrame, as_of: dt.datetime, above: int = 5, n: int = 10,
+                   days: int = 30) -> DataFrame:
+    """The rows of :func:`regional_report` for every region: (location_order, location, report, label, count).
+
+    Bounds and top lists apply to each region on its own.  A region without postings has its
+    ``recent`` row only, with count 0.
+    """
+    def counts(rows: DataFrame, report: str, label: str) -> DataFrame:
+        return rows.groupBy("region_order", F.lit(report).alias("report"), F.col(label).alias("label")).agg(
+            F.count(F.lit(1)).alias("count"))
+
+    words = counts(subsets.select("region_order", F.explode(split_words(F.col("title"))).alias("word")),
+                   "title_words", "word").filter(F.col("count") > above)
+    types = counts(subsets.filter(~F.col("type").eqNullSafe(F.lit(""))), "job_types", "type")
+    best = Window.partitionBy("region_order").orderBy(F.col("count").desc(), F.col("label").asc_nulls_first())
+    companies = counts(subsets, "top_companies", "company").withColumn("place", F.row_number().over(best)) \
+        .filter(F.col("place") <= n).drop("place")
+    recent = counts(recent_postings(subsets, as_of, days).withColumn("none", F.lit(None).cast("string")),
+                    "recent", "none")
+    named = regions.select("location_order", "location")
+    listed = named.join(words.unionByName(types).unionByName(companies),
+                        F.col("location_order") == F.col("region_order")).drop("region_order")
+    latest = named.join(recent, F.col("location_order") == F.col("region_order"), "left").select(
+        "location_order", "location", F.lit("recent").alias("report"), F.lit(None).cast("string").alias("label"),
+        F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+    return listed.unionByName(latest)

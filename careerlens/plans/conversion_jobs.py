@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from careerlens.plans.resume_jobs import publish_resume_report
 from careerlens.sources import csv_exports
-from careerlens.sources.files import write_json_records
+from careerlens.sources.files import read_csv_table, write_json_records
 from careerlens.sources.tables import read_table
 from careerlens.workspace import new_run_dir
 
@@ -32,6 +32,23 @@ def resume_cell_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_exports.list_cell_rejects(read_table(spark, data_dir, "resume_rows"))
 
 
+def publish_resume_records(raw: DataFrame, run_dir: str) -> DataFrame:
+    """Convert résumé rows to nested records and write them as JSON lines; returns the written copy."""
+    records = csv_exports.convert_resumes(raw).withColumnRenamed("educationaL_requirements", "educational_requirements")
+    return _convert_and_write(records.select("job_position_name", *[
+        c for c in records.columns if c != "job_position_name"]), f"{run_dir}/resume_records")
+
+
+def convert_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish_resume_records(read_table(spark, data_dir, "resume_rows"), new_run_dir(spark, "convert-resumes"))
+
+
+def convert_resume_file(spark: SparkSession, csv_path: str) -> DataFrame:
+    """As :func:`convert_resumes`, from the headed CSV export itself."""
+    raw = csv_exports.clean_column_names(read_csv_table(spark, csv_path))
+    return publish_resume_records(raw, new_run_dir(spark, "convert-resumes"))
+
+
 def convert_resume_rows(raw: DataFrame, run_dir: str) -> DataFrame:
     """Convert the résumé CSV rows, give each row an id, write them once and return the copy."""
     converted = csv_exports.convert_resumes(raw).withColumn("resume_id", F.monotonically_increasing_id())

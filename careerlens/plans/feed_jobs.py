@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from careerlens.operators.ingest import PostingStore, first_sightings
+from careerlens.operators.ingest import PostingStore, content_versions, first_sightings
 from careerlens.plans.matching_jobs import publish_recommendations, recommend_postings
 from careerlens.plans.posting_jobs import DEFAULT_AS_OF, publish_regional_report
 from careerlens.sources import feed, staged
@@ -78,8 +79,9 @@ def ingest_pages(pages: DataFrame, store: PostingStore) -> DataFrame:
     return store.insert_new(unique_feed_postings(pages, elements).select(*POSTING_FIELDS))
 
 
-def ingest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = store_for(spark, data_dir, new_run_dir(spark, "ingest"))
+def ingest_postings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the feed; with a ``store_dir`` that lasts, a later run inserts only what is new."""
+    store = store_for(spark, data_dir, store_dir or new_run_dir(spark, "ingest"))
     return ingest_pages(read_table(spark, data_dir, "feed_pages"), store)
 
 
@@ -95,8 +97,9 @@ def load_batches(batches: DataFrame, store: PostingStore) -> DataFrame:
     return inserted.select("batch_id", *POSTING_FIELDS)
 
 
-def load_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = store_for(spark, data_dir, new_run_dir(spark, "load-staged"))
+def load_staged_batches(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the staged files; with a ``store_dir`` that lasts, a later run inserts only what is new."""
+    store = store_for(spark, data_dir, store_dir or new_run_dir(spark, "load-staged"))
     return load_batches(read_table(spark, data_dir, "staged_batches"), store)
 
 
@@ -129,3 +132,32 @@ def recommend_from_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     postings = staged_postings(read_table(spark, data_dir, "staged_batches"))
     resumes = read_table(spark, data_dir, "resumes")
     return recommend_postings(postings, resumes, distinct_rows=True)
+
+
+def feed_rejects_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Id verdicts per crawl and searched location, to spot runs whose pages carry broken ids."""
+    return feed.id_verdicts_by_run(read_table(spark, data_dir, "feed_history"))
+
+
+def ingest_crawls(pages: DataFrame, store: PostingStore) -> DataFrame:
+    """Load one crawl after the other, by start, into ``store``; return the rows with their crawl."""
+    inserted = []
+    for crawl in feed.crawl_starts(pages).orderBy("crawl_start", "crawl_id").collect():  # one row a crawl
+        rows = ingest_pages(pages.filter(F.col("crawl_id") == crawl["crawl_id"]), store)
+        log.info("crawl %s inserted %d postings", crawl["crawl_id"], rows.count())
+        inserted.append(rows.select(*POSTING_FIELDS, F.lit(crawl["crawl_id"]).cast("long").alias("crawl_id")))
+    if not inserted:
+        return store.appended().withColumn("crawl_id", F.lit(None).cast("long")).limit(0)
+    return reduce(DataFrame.unionByName, inserted)
+
+
+def scheduled_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load every crawl of the feed history as one scheduled run each, all into one store."""
+    store = store_for(spark, data_dir, store_dir or new_run_dir(spark, "scheduled-ingest"))
+    return ingest_crawls(read_table(spark, data_dir, "feed_history"), store)
+
+
+def posting_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each posting changed from crawl to crawl: one row for each run of unchanged content."""
+    pages = read_table(spark, data_dir, "feed_history")
+    return content_versions(feed.job_elements(pages).join(feed.crawl_starts(pages), "crawl_id"))

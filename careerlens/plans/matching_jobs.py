@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careerlens.functions.encoders import token_encoder
 from careerlens.functions.text import hashed_bag_of_words
 from careerlens.operators import matching as ops
 from careerlens.operators.pruned_search import pruned_top_k
@@ -73,8 +74,8 @@ def embed_long_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.embed_texts(read_table(spark, data_dir, "documents"), "doc_id", "text", "vec")
 
 
-def candidate_vectors(resumes: DataFrame) -> DataFrame:
-    return ops.embed_candidates(ops.prepare_candidates(ops.qualified_resumes(resumes)))
+def candidate_vectors(resumes: DataFrame, encoder: ops.Encoder = hashed_bag_of_words) -> DataFrame:
+    return ops.embed_candidates(ops.prepare_candidates(ops.qualified_resumes(resumes)), encoder)
 
 
 def score_pool(postings: DataFrame, resumes: DataFrame) -> DataFrame:
@@ -88,8 +89,8 @@ def pair_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_postings(postings: DataFrame, resumes: DataFrame, k: int = TOP_K,
-                       distinct_rows: bool = False) -> DataFrame:
-    """The ``k`` best pooled postings per qualifying candidate.
+                       distinct_rows: bool = False, encoder: ops.Encoder = hashed_bag_of_words) -> DataFrame:
+    """The ``k`` best pooled postings per qualifying candidate, by the vectors of ``encoder``.
 
     With ``distinct_rows`` the pool is distinct over all ten fields and ties break on every
     field after the id; otherwise postings are keyed by id.
@@ -99,8 +100,8 @@ def recommend_postings(postings: DataFrame, resumes: DataFrame, k: int = TOP_K,
         postings = ops.distinct_postings(postings)
     pool = ops.relevant_postings(postings, qualified)
     tie_fields = tuple(POSTING_FIELDS[1:]) if distinct_rows else ()
-    pool = pool.withColumn("description_vec", hashed_bag_of_words(F.col("description")))
-    best = top_k_matches(candidate_vectors(resumes), pool, k=k, tie_fields=tie_fields)
+    pool = pool.withColumn("description_vec", encoder(F.col("description")))
+    best = top_k_matches(candidate_vectors(resumes, encoder), pool, k=k, tie_fields=tie_fields)
     return recommendation_rows(best)
 
 
@@ -122,6 +123,13 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_recommendations(recommend_postings(postings, resumes), new_run_dir(spark, "recommend"))
 
 
+def recommend_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`recommend`, with texts embedded by the word vectors of the ``token_vectors`` table."""
+    postings, resumes = _inputs(spark, data_dir)
+    recs = recommend_postings(postings, resumes, encoder=token_encoder(read_table(spark, data_dir, "token_vectors")))
+    return publish_recommendations(recs, new_run_dir(spark, "recommend-with-model"))
+
+
 def cap_postings(postings: DataFrame, n: int = POSTING_CAP) -> DataFrame:
     """The ``n`` postings with the smallest ids (a global top-n, not a sample)."""
     return postings.orderBy(F.col("id").asc_nulls_last()).limit(n)

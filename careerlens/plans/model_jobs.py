@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careerlens.ml import features, regressor
+from careerlens.plans.conversion_jobs import convert_resume_rows
 from careerlens.sources.tables import read_table
 from careerlens.workspace import new_run_dir
 
@@ -68,3 +69,28 @@ def predict_score(spark: SparkSession, data_dir: str) -> DataFrame:
     model = regressor.load_model(spark, model_path)
     feats = spark.read.parquet(f"{run_dir}/features")
     return regressor.predictions(spark, feats, model).select("resume_id", "predicted_score")
+
+
+def score_resumes(records: DataFrame, model_dir: str) -> DataFrame:
+    """Add ``predicted_score`` to résumés (resume_id, skills, skills_required, matched_score).
+
+    Model and vocabularies are those that :func:`train_score_model` saved in ``model_dir``; terms
+    that they lack are ignored.
+    """
+    spark = records.sparkSession
+    feats = features.multi_hot_features(records, spark.read.parquet(f"{model_dir}/vocabulary"))
+    scored = regressor.predictions(spark, feats, regressor.load_model(spark, f"{model_dir}/model"))
+    return records.join(scored.select("resume_id", "predicted_score"), "resume_id")
+
+
+def score_new_resumes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score the raw résumé rows with the model saved in ``model_dir``; without one, fit it first."""
+    run_dir = new_run_dir(spark, "score-new")
+    if model_dir is None:
+        model_dir = f"{run_dir}/fitted"
+        train_score_model(_resumes(spark, data_dir), model_dir)
+    records = convert_resume_rows(read_table(spark, data_dir, "resume_rows"), run_dir)
+    path = f"{run_dir}/predictions"
+    score_resumes(records, model_dir).select("skills", "skills_required", "matched_score", "predicted_score") \
+        .write.parquet(path)
+    return spark.read.parquet(path)

@@ -53,3 +53,17 @@ def publish_regional_report(postings: DataFrame, run_dir: str, as_of: dt.datetim
 def regional_posting_report(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     run_dir = new_run_dir(spark, "regional-report")
     return publish_regional_report(read_table(spark, data_dir, "postings"), run_dir, as_of)
+
+
+def state_posting_reports(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                          store_dir: str | None = None) -> DataFrame:
+    """Store one posting subset per searched location, then report on the stored subsets.
+
+    The subsets are the ``region_order=...`` folders of one table; with a ``store_dir`` that lasts,
+    each run replaces those of the last one.
+    """
+    run_dir = new_run_dir(spark, "state-reports")
+    regions = read_table(spark, data_dir, "search_locations")
+    subsets = ops.materialize_subset(ops.region_subsets(read_table(spark, data_dir, "postings"), regions),
+                                     f"{store_dir or run_dir}/region_postings", ["region_order"])
+    return write_report(ops.region_reports(subsets, regions, as_of), f"{run_dir}/region_reports")

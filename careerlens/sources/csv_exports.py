@@ -7,7 +7,7 @@ sections, and literal cells are decoded into typed columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,6 +59,12 @@ def coerce_numeric(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.select(*[_column(c).try_cast(types[c]).alias(c) if c in types else _column(c) for c in df.columns])
 
 
+def decimal_number(text: Column) -> Column:
+    """The value of a finite decimal number, else null; unlike a plain cast, no ``NaN`` or ``1d``."""
+    value = F.when(text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def convert_job_listings(raw: DataFrame) -> DataFrame:
     """Listings with the index dropped and missing cells null; other text unchanged."""
     return nulls_for_missing(drop_index_column(raw))
@@ -172,5 +178,5 @@ def convert_resumes(raw: DataFrame) -> DataFrame:
         text("age_requirement").alias("age_requirement"),
         text("responsibilities_1").alias("responsibilities_1"),
         text("skills_required").alias("skills_required"),
-        text("matched_score").try_cast("double").alias("matched_score"),
+        decimal_number(text("matched_score")).alias("matched_score"),
     )

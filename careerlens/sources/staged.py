@@ -13,12 +13,20 @@ from pyspark.sql import functions as F
 from careerlens.sources.feed import field_text, id_reason
 
 
+# Files from this size on may exceed what one VARIANT holds.  They load if they parse; one that is
+# not visibly cut off and yet does not parse stops the job, since it may well be whole.
+PARSER_BYTES = 64 << 20
+
+
 def _records(payload: Column) -> Column:
     doc = F.try_parse_json(payload)
     is_array = doc.isNotNull() & payload.rlike(r"^[ \t\n\r]*\[")
     records = F.try_variant_get(doc, "$", "array<variant>")
     all_objects = F.forall(records, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-    return F.when(is_array & all_objects, records)
+    too_large = doc.isNull() & (F.octet_length(payload) > PARSER_BYTES) & payload.rlike(r"^[ \t\n\r]*\[") \
+        & F.right(F.rtrim(payload), F.lit(1)).isin("]", "\n")
+    return F.when(too_large, F.raise_error(F.lit("a staged file is too large to parse; stage it in smaller files"))
+                  .cast("array<variant>")).when(is_array & all_objects, records)
 
 
 def batch_status(batches: DataFrame) -> DataFrame:

@@ -7,8 +7,11 @@ decision can no longer change:
 
 * runs are ordered as sightings are (crawl start, crawl, location order);
 * a run is *closed* once its stop page and every page below it have landed;
-* the *settled* runs are those before the first run that is not closed; the first sighting of
-  an id within them is final.
+* the *settled* runs are those of the earliest crawl, from its first location on, up to the first
+  run that is not closed or has not landed; the first sighting of an id within them is final.
+
+Later crawls wait for the end of input, since nothing tells how many runs the crawl before them
+still brings.  The one assumption is that crawls begin to land in the order of their start.
 
 The work per micro-batch is incremental.  Only the crawls that received pages are re-read
 (partition pruning on the crawl column) to refresh their runs' status in a small run-status
@@ -23,7 +26,7 @@ progress record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,13 +81,17 @@ def run_status(pages: DataFrame) -> DataFrame:
 
 
 def settled_flags(status: DataFrame) -> DataFrame:
-    """``status`` with ``settled``: the run and every run before it are closed."""
+    """``status`` with ``settled``: the run and every run before it, landed or not, are closed."""
     order = F.struct(*RUN_ORDER)
+    # Locations are numbered from 1 and runs of all crawls from 1 on, so the numbers part at the
+    # first gap, or where the second crawl begins.  The table has one small row per run.
+    gap = F.row_number().over(Window.orderBy(*RUN_ORDER)) != F.col("location_order")
+    status = status.withColumn("_open", ~F.col("closed") | gap)
     # One row (a global aggregate over the run table), attached to every run by a broadcast join.
-    frontier = status.agg(F.min(F.when(~F.col("closed"), order)).alias("frontier")).withColumn("_one", F.lit(1))
+    frontier = status.agg(F.min(F.when(F.col("_open"), order)).alias("frontier")).withColumn("_one", F.lit(1))
     tagged = status.withColumn("_one", F.lit(1)).join(F.broadcast(frontier), "_one")
     settled = F.col("frontier").isNull() | (order < F.col("frontier"))
-    return tagged.withColumn("settled", settled).drop("_one", "frontier")
+    return tagged.withColumn("settled", settled).drop("_one", "_open", "frontier")
 
 
 class StreamState:
@@ -109,6 +116,8 @@ class StreamState:
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landed_dir: str,
                   state: StreamState, store: PostingStore) -> None:
     """Land one micro-batch and insert the ids of runs that became settled."""
+    if batch_id == 0 and latest_version(spark, state.state_dir, "v=000000000001"):
+        raise ValueError(f"{landed_dir} belongs to an earlier stream; go on with its checkpoint or take a new folder")
     write_once(batch, f"{landed_dir}/batch={batch_id}", partition_by=["crawl_id"])
     touched = [r["crawl_id"] for r in batch.select("crawl_id").distinct().collect()]
     previous = state.latest()
