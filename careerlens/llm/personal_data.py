@@ -23,7 +23,8 @@ MIN_SCORE = 0.6
 CONTEXT_GAIN = 0.3
 CONTEXT_CHARS = 40
 
-_PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+# A part may be all zeros, so nothing needs to follow them; the pattern of addresses brings a digit.
+_PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
 
 
 def _digits(text: Column) -> Column:

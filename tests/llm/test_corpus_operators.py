@@ -118,7 +118,7 @@ BASE = {
 
 
 def test_personal_data(spark, empty):
-    texts = {1: "a@b.c_d@e.f x a@b é😀 c@d.ef", 2: "1.2.3.4.5.6.7.8 001.2.3.0255 999.1.1.1", 3: None, 4: "1.1.1.1 " * 500,
+    texts = {1: "a@b.c_d@e.f x a@b é😀 c@d.ef", 2: "1.2.3.4.5.6.7.8 001.2.3.0255 999.1.1.1 10.0.0.1 0.0.0.0 00.256.0.1", 3: None, 4: "1.1.1.1 " * 500,
              5: "+1+12 345 678 90 +1 (2)3.4-5 678901) +", 6: "card 4111 1111-1111 1111 and 4111111111111112",
              7: "iban GB82 WEST 1234 5698 7654 32, GB82 WEST 1234 5698 7654 33", 8: "9" * 50_000 + "a." * 20_000,
              9: 'token = "abe29cfcdae4f03e1e339fcaa4c5bb6c83baff71"', 10: "see abe29cfcdae4f03e1e339fcaa4c5bb6c83baff71"}
