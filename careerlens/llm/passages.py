@@ -9,7 +9,9 @@ next to each other with one anchor form a segment.
    Segments of equal content are merged first, so a passage that a third of the documents share
    arrives as a few rows.
 3. A solver compares the different segments of a task window by window and marks those windows that
-   occur earlier in another one.
+   occur earlier in another one.  A short phrase in ever new surroundings gives one anchor more
+   segments than a task can hold; their windows are spread by hash instead, and Spark finds the first
+   place of each.
 4. The first place of a segment keeps all but the marked windows; every later place loses it whole.
 
 The set of recurring anchors travels as a bitmap of fixed size.  Another anchor that shares a bit
@@ -34,7 +36,7 @@ from careerlens.workspace import new_run_dir
 
 _BITS = 1 << 28  # 32 MB
 _CHUNK = 2 << 20
-# Segment content that a solver gets at once, unless one anchor alone has more.
+# Segment content that a solver gets at once.  Anchors with more of it are compared by window hashes.
 _SOLVE_BYTES = 1 << 20
 
 
@@ -141,6 +143,7 @@ def _in_bits(bits: np.ndarray, anchor: np.ndarray) -> np.ndarray:
 
 _FOUND = "anchor long, digest long, doc_id long, first long, n int, content binary"
 _MARKED = "anchor long, digest long, doc_id long, first long, marks array<int>"
+_WINDOWS = "anchor long, digest long, doc_id long, first long, at int, window long"
 
 
 def _solved(unit: Unit, rows: list[dict], dtype) -> pa.RecordBatch:
@@ -164,6 +167,40 @@ def _solved(unit: Unit, rows: list[dict], dtype) -> pa.RecordBatch:
         + [pa.array(marks, pa.list_(pa.int32()))], ["anchor", "digest", "doc_id", "first", "marks"])
 
 
+def _window_hashes(units: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all windows of ``length`` units, each from the two longest runs at its ends."""
+    size = 1 << (length.bit_length() - 1)
+    runs = _run_hashes(units, size)
+    return mix(runs[:len(runs) - (length - size)] * np.uint64(0x9E3779B97F4A7C15) + runs[length - size:])
+
+
+def _marked_by_hash(different: DataFrame, unit: Unit, dtype, folder: str) -> DataFrame:
+    """What the solver marks, for anchors with any number of segments; one row for each marked window."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in in_chunks(batch, "content", _SOLVE_BYTES):
+                units = np.frombuffer(b"".join(part.column("content").to_pylist()), dtype=dtype)
+                count = part.column("n").to_numpy().astype(np.int64)
+                row = np.repeat(np.arange(len(count)), count)
+                at = np.arange(len(row)) - (np.cumsum(count) - count)[row]
+                size = count + unit.window - 1
+                hashed = _window_hashes(units, unit.window)[(np.cumsum(size) - size)[row] + at]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(k).take(pa.array(row)) for k in ("anchor", "digest", "doc_id", "first")]
+                    + [pa.array(at.astype(np.int32)), pa.array(hashed.view(np.int64))],
+                    ["anchor", "digest", "doc_id", "first", "at", "window"])
+
+    different.mapInArrow(windows, _WINDOWS).write.parquet(f"{folder}/windows")
+    found = different.sparkSession.read.parquet(f"{folder}/windows")
+    # Places in one document only compete where that counts.
+    place = F.struct("doc_id", (F.col("first") + F.col("at") if unit.within_document else F.lit(0)).alias("place"))
+    recurring = found.groupBy("anchor", "window").agg(F.min(place).alias("low"), F.max(place).alias("high")) \
+        .filter("low < high").select("anchor", "window", "low")
+    return found.join(recurring, ["anchor", "window"]).filter(place > F.col("low")) \
+        .select("anchor", "digest", "doc_id", "first", F.array("at", F.col("at") + 1).alias("marks"))
+
+
 def _may_repeat_itself(row: dict, window: int) -> bool:
     """Whether two windows of one segment may be equal; the bytes that all its windows share then recur."""
     content, n = row["content"], row["n"]
@@ -200,9 +237,13 @@ def repeated_spans(docs: DataFrame, unit: Unit) -> DataFrame:
     docs.mapInArrow(recurring, _FOUND).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     place = F.min(F.struct("doc_id", "first")).alias("place")
-    found.groupBy("anchor", "digest").agg(place, F.count(F.lit(1)).alias("copies")) \
-        .select("anchor", "digest", "place.*", "copies").write.parquet(f"{folder}/places")
+    found.groupBy("anchor", "digest").agg(place, F.count(F.lit(1)).alias("copies"), F.max("n").alias("n")) \
+        .select("anchor", "digest", "place.*", "copies", "n").write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
+    content_bytes = F.sum((F.col("n") + unit.window - 1) * dtype.itemsize)
+    places.groupBy("anchor").agg(content_bytes.alias("size")).filter(F.col("size") > _SOLVE_BYTES) \
+        .select("anchor").write.parquet(f"{folder}/large")
+    large = spark.read.parquet(f"{folder}/large")
 
     def solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
@@ -211,18 +252,24 @@ def repeated_spans(docs: DataFrame, unit: Unit) -> DataFrame:
         for _, group in itertools.groupby(rows, key=lambda row: row["anchor"]):
             own = list(group)
             if len(own) > 1 or unit.within_document and _may_repeat_itself(own[0], unit.window):
+                added = sum(len(row["content"]) for row in own)
+                if held and size + added > _SOLVE_BYTES:
+                    yield _solved(unit, held, dtype)
+                    held, size = [], 0
                 held += own
-                size += sum(len(row["content"]) for row in own)
-            if size > _SOLVE_BYTES:
-                yield _solved(unit, held, dtype)
-                held, size = [], 0
+                size += added
         if held:
             yield _solved(unit, held, dtype)
 
-    # The first place of each content brings its units along.
-    different = found.join(places.drop("copies"), ["anchor", "digest", "doc_id", "first"])
-    different.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(solved, _MARKED) \
-        .filter(F.size("marks") > 0).write.parquet(f"{folder}/marked")
+    def different(rows: DataFrame) -> DataFrame:
+        # The first place of each content brings its units along.
+        return rows.join(places.select("anchor", "digest", "doc_id", "first"), ["anchor", "digest", "doc_id", "first"])
+
+    different(found.join(large, "anchor", "left_anti")).repartition("anchor").sortWithinPartitions("anchor") \
+        .mapInArrow(solved, _MARKED).filter(F.size("marks") > 0).write.parquet(f"{folder}/marked")
+    if not large.isEmpty():
+        _marked_by_hash(different(found.join(large, "anchor", "left_semi")), unit, dtype, folder) \
+            .write.mode("append").parquet(f"{folder}/marked")
     marked = spark.read.parquet(f"{folder}/marked")
 
     def spans(first, marks):

@@ -5,6 +5,7 @@ All texts, addresses, card numbers and tokens here are made up for the tests.
 
 from __future__ import annotations
 
+import dataclasses
 import random
 import re
 import zlib
@@ -18,6 +19,7 @@ from careerlens.llm import (
     decontamination,
     near_duplicates,
     packing,
+    passages,
     personal_data,
     phrase_automata,
     quality,
@@ -135,7 +137,21 @@ def test_personal_data(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
-def test_repeated_strings(docs, empty, texts):
+def _bound_solver(monkeypatch, module, name: str, size: int) -> None:
+    """Lower what a solver may get at once to ``size`` bytes, and fail if it gets more."""
+    unit = getattr(module, name)
+
+    def earlier(contents, ranks):
+        assert sum(content.nbytes for content in contents) <= size
+        return unit.earlier(contents, ranks)
+
+    monkeypatch.setattr(passages, "_SOLVE_BYTES", size)
+    monkeypatch.setattr(module, name, dataclasses.replace(unit, earlier=earlier))
+
+
+@pytest.mark.parametrize("solve_bytes", [1 << 20, 1_000])
+def test_repeated_strings(docs, empty, texts, monkeypatch, solve_bytes):
+    _bound_solver(monkeypatch, suffix_arrays, "BYTES", solve_bytes)
     seen: set[bytes] = set()
     rows = {r.doc_id: r for r in suffix_arrays.remove_repeated_strings(docs).collect()}
     for i in sorted(texts):
@@ -157,7 +173,9 @@ def test_suffix_array_orders_suffixes():
         assert suffix_arrays.suffix_array(text).tolist() == sorted(range(len(text)), key=lambda k: text[k:].tolist())
 
 
-def test_repeated_passages(docs, empty, texts):
+@pytest.mark.parametrize("solve_bytes", [1 << 20, 1_000])
+def test_repeated_passages(docs, empty, texts, monkeypatch, solve_bytes):
+    _bound_solver(monkeypatch, phrase_automata, "WORDS", solve_bytes)
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in texts.items()}
     first: dict[tuple, int] = {}
     for i in sorted(words):
