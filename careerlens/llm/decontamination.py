@@ -88,6 +88,8 @@ class ItemIndex:
     owners: np.ndarray
     pair_bits: np.ndarray
     pairs: dict[int, np.ndarray]  # by length of item
+    held_pairs: np.ndarray  # each item's distinct pairs, in order, and the items that hold them
+    holders: np.ndarray
 
     @staticmethod
     def build(ids: list[int], words: list[np.ndarray]) -> ItemIndex:
@@ -102,10 +104,17 @@ class ItemIndex:
         bits = np.zeros(_PAIR_BITS, dtype=bool)
         for own in pairs.values():
             bits[(own % np.uint64(_PAIR_BITS)).astype(np.int64)] = True
-        return ItemIndex(ids, words, np.unique(size), keys.reshape(-1)[order], order // keys.shape[1], bits, pairs)
+        own_pairs = [np.unique(run_hashes(w, 2)) for w in words]
+        held, holders = np.concatenate(own_pairs), np.repeat(np.arange(len(words)), [len(own) for own in own_pairs])
+        by_pair = np.argsort(held)
+        return ItemIndex(ids, words, np.unique(size), keys.reshape(-1)[order], order // keys.shape[1], bits, pairs,
+                         held[by_pair], holders[by_pair])
 
     def windows(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and lengths of the item-sized windows with enough word pairs of items."""
+        """Starts and lengths of the item-sized windows with enough word pairs of items.
+
+        A window may run over the end of its text by as many words as a leak may lack.
+        """
         pairs = run_hashes(words, 2)
         hit = self.pair_bits[(pairs % np.uint64(_PAIR_BITS)).astype(np.int64)]
         # One word over and over makes one pair over and over, which counts once.
@@ -122,10 +131,12 @@ class ItemIndex:
         found, sizes = [], []
         for length in self.lengths.tolist():
             own = place[np.isin(pairs[place], self.pairs[length])]
-            inside = near[near + length <= ends]
-            held = np.searchsorted(own, inside + length - 1) - np.searchsorted(own, inside)
+            edits = allowed_edits(length)
+            fits = near + length - edits <= ends
+            inside, last = near[fits], np.minimum(near + length, ends)[fits] - 1
+            held = np.searchsorted(own, last) - np.searchsorted(own, inside)
             # A window may begin or end within one word over and over.
-            enough = inside[held >= length - 2 - 2 * allowed_edits(length)]
+            enough = inside[held >= length - 2 - 2 * edits]
             found.append(enough)
             sizes.append(np.full(len(enough), length))
         return np.concatenate(found), np.concatenate(sizes)
@@ -145,13 +156,36 @@ class ItemIndex:
                 found.update((int(item), start) for item in self.owners[low[place]:high[place]])
         return found
 
+    def candidates_at_ends(self, words: np.ndarray, first: np.ndarray, sizes: np.ndarray,
+                           ends: np.ndarray) -> set[tuple[int, int]]:
+        """(item, window start) of windows that run over the end of their text and hold enough pairs of an item.
+
+        A text has few such windows, too few chances for sampled keys, so pairs are counted for each item.
+        """
+        found: set[tuple[int, int]] = set()
+        # The first window of a text and length holds all that the later ones do.
+        new = np.ones(len(first), dtype=bool)
+        new[1:] = (ends[1:] != ends[:-1]) | (sizes[1:] != sizes[:-1])
+        for start, length, end in zip(first[new].tolist(), sizes[new].tolist(), ends[new].tolist()):
+            pairs = run_hashes(words[start:end], 2)
+            low, high = (np.searchsorted(self.held_pairs, pairs, side=side) for side in ("left", "right"))
+            items, held = np.unique(np.concatenate([self.holders[a:b] for a, b in zip(low, high)]), return_counts=True)
+            enough = items[held >= length - 1 - 2 * allowed_edits(length)]
+            found.update((item, start) for item in enough.tolist() if len(self.words[item]) == length)
+        return found
+
     def leaks(self, words: np.ndarray, starts: np.ndarray) -> list[tuple[int, int, int, int]]:
         """(text, item, edits, last word) for each item and text that hold a confirmed leak."""
         if len(words) < 2:
             return []
         best: dict[tuple[int, int], tuple[int, int]] = {}
         checked: dict[tuple[int, int], int] = {}
-        for item, start in sorted(self.candidates(words, *self.windows(words, starts))):
+        first, sizes = self.windows(words, starts)
+        ends = starts[np.searchsorted(starts, first, side="right")]
+        over = first + sizes > ends
+        found = self.candidates(words, first[~over], sizes[~over])
+        found |= self.candidates_at_ends(words, first[over], sizes[over], ends[over])
+        for item, start in sorted(found):
             text = int(np.searchsorted(starts, start, side="right")) - 1
             if start < checked.get((text, item), 0):
                 continue  # an earlier look went as far as this window

@@ -235,6 +235,20 @@ def test_leaks_are_found_after_edits(spark, empty):
     assert decontamination.find_leaks(empty, held).count() == 0
 
 
+def test_leaks_with_missing_words_may_end_a_text(spark):
+    rng, words = random.Random(6), [f"w{k}" for k in range(2_000)]
+    items = [(k, " ".join(rng.choices(words, k=10 + k))) for k in range(40)]
+    rows = []
+    for k, item in items:
+        own = item.split()
+        for _ in range(len(own) // 5):
+            del own[rng.randrange(len(own))]
+        rows += [(k, " ".join(own)), (100 + k, " ".join(rng.choices(words, k=50) + own))]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(doc_id, doc_id % 100) for doc_id, _ in rows}
+
+
 def test_vector_search_is_exact(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 60)
     monkeypatch.setattr(vector_search, "QUERY_ROWS", 10)
