@@ -117,8 +117,6 @@ class ItemIndex:
         """
         pairs = run_hashes(words, 2)
         hit = self.pair_bits[(pairs % np.uint64(_PAIR_BITS)).astype(np.int64)]
-        # One word over and over makes one pair over and over, which counts once.
-        hit[1:] &= pairs[1:] != pairs[:-1]
         count = np.concatenate([[0], np.cumsum(hit)])
         # A window with enough pairs has three within eight places somewhere.
         dense = np.flatnonzero(count[np.minimum(np.arange(len(pairs)) + _NEAR, len(pairs))] - count[:-1] >= 3)
@@ -128,6 +126,10 @@ class ItemIndex:
         near = np.flatnonzero(np.cumsum(reach[:-1]) > 0)
         ends = starts[np.searchsorted(starts, near, side="right")]
         place = np.flatnonzero(hit)
+        # The number of each word's run of equal words in its text, with a place before and after all.
+        opens = np.concatenate([[True], words[1:] != words[:-1]])
+        opens[starts[:-1][starts[:-1] < len(words)]] = True
+        run = np.concatenate([[0], np.cumsum(opens), [-1]])
         found, sizes = [], []
         for length in self.lengths.tolist():
             own = place[np.isin(pairs[place], self.pairs[length])]
@@ -135,8 +137,9 @@ class ItemIndex:
             fits = near + length - edits <= ends
             inside, last = near[fits], np.minimum(near + length, ends)[fits] - 1
             held = np.searchsorted(own, last) - np.searchsorted(own, inside)
-            # A window may begin or end within one word over and over.
-            enough = inside[held >= length - 2 - 2 * edits]
+            enough = inside[held >= length - 1 - 2 * edits]
+            # Within one word over and over all windows are equal; the first and the last stand for them.
+            enough = enough[run[enough] != run[np.minimum(enough + length, len(words)) + 1]]
             found.append(enough)
             sizes.append(np.full(len(enough), length))
         return np.concatenate(found), np.concatenate(sizes)

@@ -249,6 +249,17 @@ def test_leaks_with_missing_words_may_end_a_text(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(doc_id, doc_id % 100) for doc_id, _ in rows}
 
 
+def test_leaks_may_repeat_one_word(spark):
+    words = [f"w{k}" for k in range(8)]
+    items = [(1, " ".join(words[:4] + ["0"] * 12 + words[4:])), (2, "7 " * 15)]
+    around = " ".join(f"v{k}" for k in range(30))
+    rows = [(1, f"{around} {items[0][1]} {around}"), (2, f"{around} {'7 ' * 3_000} {around}"), (3, f"{around} {'0 ' * 3_000}"),
+            (4, f"{around} {items[0][1].replace('w1', 'x').replace('w6', 'y')} {around}")]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.n_edits) for r in found} == {(1, 1, 0), (2, 2, 0), (4, 1, 2)}
+
+
 def test_vector_search_is_exact(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 60)
     monkeypatch.setattr(vector_search, "QUERY_ROWS", 10)
