@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from careerlens.llm.tokens import in_chunks
 from careerlens.llm.words import mix, run_hashes, split_words
 
-# Shorter items are found in clean text by chance and are no evidence.
+# Shorter items only count as exact copies; with edits, clean text would hold them by chance.
 MIN_WORDS = 10
 # Edits that an item may have, as a share of its words.
 MAX_EDITS = 0.2
@@ -202,14 +202,38 @@ class ItemIndex:
         return [(text, item, edits, end - int(starts[text])) for (text, item), (edits, end) in best.items()]
 
 
+def exact_copies(words: np.ndarray, starts: np.ndarray, items: list[np.ndarray]) -> list[tuple[int, int, int, int]]:
+    """(text, item, 0, last word) for the first exact copy of each item in each text."""
+    found = []
+    for length in sorted({len(item) for item in items}):
+        own = np.array([k for k, item in enumerate(items) if len(item) == length])
+        known = np.concatenate([run_hashes(items[k], length) for k in own])
+        order = np.argsort(known)
+        own, known = own[order], known[order]
+        runs = run_hashes(words, length)
+        at = np.flatnonzero(np.isin(runs, known))
+        text = np.searchsorted(starts, at, side="right") - 1
+        inside = at + length <= starts[text + 1]
+        at, text = at[inside], text[inside]
+        order = np.lexsort((at, runs[at], text))
+        at, text = at[order], text[order]
+        first = np.ones(len(at), dtype=bool)
+        first[1:] = (text[1:] != text[:-1]) | (runs[at[1:]] != runs[at[:-1]])
+        at, text = at[first], text[first]
+        low, high = (np.searchsorted(known, runs[at], side=side) for side in ("left", "right"))
+        for t, end, a, b in zip(text.tolist(), (at + length - starts[text]).tolist(), low.tolist(), high.tolist()):
+            found += [(t, item, 0, end) for item in own[a:b].tolist()]
+    return found
+
+
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Rows (doc_id, item_id, n_edits, last_word) for each benchmark item that a document holds.
 
     ``docs`` has (doc_id, text), ``items`` (item_id, text).  A document holds an item if a passage of
     it differs by at most a fifth of the item's words, with A-Z lower-cased; ``n_edits`` is the
     smallest number of inserted, deleted and replaced words, ``last_word`` the number of words up to
-    the end of that passage.  Null or empty texts hold nothing, and items without id or with fewer
-    than ten words are not looked for.  Repeated documents are reported as often as they occur, and
+    the end of that passage.  Items with fewer than ten words only count as exact copies.  Null or empty
+    texts hold nothing, and items without id or words are not looked for.  Repeated documents are reported as often as they occur, and
     other columns are ignored.  Every ``ITEMS_PER_PASS`` items take a pass over the documents.
     """
     spark = docs.sparkSession
@@ -218,21 +242,27 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     def one_pass(ids: list[int], texts: list[str]) -> DataFrame | None:
         words = split_words(pa.array(texts, pa.string()), lower=True)
-        own = [(i, words.hashes[a:b]) for i, a, b in zip(ids, words.starts[:-1], words.starts[1:]) if b - a >= MIN_WORDS]
+        own = [(i, words.hashes[a:b]) for i, a, b in zip(ids, words.starts[:-1], words.starts[1:]) if b > a]
         if not own:
             return None
-        shared = spark.sparkContext.broadcast(vars(ItemIndex.build(*map(list, zip(*own)))))
+        long, short = ([row for row in own if (len(row[1]) >= MIN_WORDS) == kind] for kind in (True, False))
+        shared = spark.sparkContext.broadcast((vars(ItemIndex.build(*map(list, zip(*long)))) if long else None, short))
 
         def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(**shared.value)
+            fields, short = shared.value
+            index = ItemIndex(**fields) if fields else None
+            short_ids, short_words = [row[0] for row in short], [row[1] for row in short]
             for batch in batches:
                 for part in in_chunks(batch, "text"):
                     split = split_words(part.column("text"), lower=True)
-                    found = index.leaks(split.hashes, split.starts)
+                    found = [(text, index.ids[item], *rest) for text, item, *rest in
+                             index.leaks(split.hashes, split.starts)] if index else []
+                    found += [(text, short_ids[item], *rest) for text, item, *rest in
+                              exact_copies(split.hashes, split.starts, short_words)]
                     ids = part.column("doc_id")
                     yield pa.RecordBatch.from_arrays(
                         [ids.take(pa.array([row[0] for row in found], pa.int64())),
-                         pa.array([index.ids[row[1]] for row in found], pa.int64()),
+                         pa.array([row[1] for row in found], pa.int64()),
                          pa.array([row[2] for row in found], pa.int32()), pa.array([row[3] for row in found], pa.int32())],
                         ["doc_id", "item_id", "n_edits", "last_word"])
 

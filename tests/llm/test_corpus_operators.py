@@ -260,6 +260,14 @@ def test_leaks_may_repeat_one_word(spark):
     assert {(r.doc_id, r.item_id, r.n_edits) for r in found} == {(1, 1, 0), (2, 2, 0), (4, 1, 2)}
 
 
+def test_short_items_leak_as_exact_copies(spark):
+    items = [(1, "What is Two plus two"), (2, "plus"), (3, "what is two plus two"), (4, " ")]
+    rows = [(1, "so what is two\nplus two plus"), (2, "what is two plus"), (3, "two"), (4, ""), (5, "what is one plus two")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 0, 6), (1, 2, 0, 5), (1, 3, 0, 6), (2, 2, 0, 4), (5, 2, 0, 4)]
+
+
 def test_vector_search_is_exact(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 60)
     monkeypatch.setattr(vector_search, "QUERY_ROWS", 10)
