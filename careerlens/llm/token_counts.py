@@ -10,6 +10,7 @@ grew encodes only what is new.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,15 +43,16 @@ class TokenCountCache:
         return self.spark.read.schema(_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
 
     def append(self, counts: DataFrame, name: str) -> None:
-        write_once(counts.select("digest", "n_tokens"), f"{self.path}/{name}")
+        # A name may come again with new contents, so each folder has an id of its own.
+        write_once(counts.select("digest", "n_tokens"), f"{self.path}/{name}-{uuid.uuid4().hex}")
 
 
 def count_tokens(docs: DataFrame, cache: TokenCountCache, run: str) -> DataFrame:
     """Rows (doc_id, n_bytes, n_tokens), one for each row of ``docs`` (doc_id, text).
 
     A null text counts as empty: 0 bytes and 0 tokens.  Repeated rows and null ids stay as they
-    are.  Other columns are ignored.  ``run`` names what this call appends to the cache; calling
-    again with the same name appends nothing, so use a new name for new documents.
+    are.  Other columns are ignored.  ``run`` names what this call appends to the cache; a name may
+    be used again.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col("text"), F.lit(""))

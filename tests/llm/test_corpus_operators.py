@@ -75,6 +75,8 @@ def test_token_counts_encode_only_what_is_new(spark, docs, empty, texts):
         assert got == {i: (len((t or "").encode()), len(_ids("byte_bpe_50k.json", t))) for i, t in texts.items()}
         assert cache.read().count() == len({t or "" for t in texts.values()})
     assert token_counts.count_tokens(empty, cache, "none").count() == 0
+    new = spark.createDataFrame([(1, "new text"), (2, "one")], "doc_id long, text string")
+    assert {r.doc_id for r in token_counts.count_tokens(new, cache, "first").collect()} == {1, 2}
 
 
 def test_token_files_round_trip(spark, docs, empty, texts):
