@@ -1,7 +1,8 @@
 """Jobs over the tables of a data folder, with production settings.
 
 Each takes (spark, data_dir), reads ``<data_dir>/<table>.parquet`` whole, and returns a digest of
-its operator's output with one row for each document, piece or match.
+its operator's output with one row for each document, piece or match.  Reports at the end take a table
+instead, for rows that a caller has prepared.
 """
 
 from __future__ import annotations
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 
 from careerlens.llm import (
     decontamination,
+    hard_negatives,
+    languages,
     near_duplicates,
     packing,
+    periodic_runs,
     personal_data,
     phrase_automata,
     quality,
@@ -32,6 +36,8 @@ QUALITY_SCORE = 0.3
 VECTOR_SCALE = 64
 NEIGHBOURS = 20
 QUERY_STEP = 20
+NEGATIVE_SCALE = 256
+ANCHOR_STEP = 50
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +110,30 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with the number of edited words."""
     return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the language of every document as the texts of known language tell."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = languages.held_out(F.col("doc_id"))
+    prototypes = languages.learn_prototypes(docs.filter(~held_out))
+    return languages.identify_languages(docs, prototypes).withColumn("held_out", held_out)
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs, the one that repeats most often, and what is left without repeats."""
+    # Equal ratios of whole numbers give equal doubles, and others differ.
+    most = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("ratio"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"), r.alias("run"))))["run"]
+    lines = F.concat_ws("", F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n"))))
+    return periodic_runs.collapse_runs(docs).withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def hard_negative_report(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every fiftieth row of ``embeddings`` (vec_id, label, embedding)."""
+    rows = embeddings.select("vec_id", "label", vector_search.scaled(F.col("embedding"), NEGATIVE_SCALE).alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, rows.filter(F.col("vec_id") % ANCHOR_STEP == 0))
