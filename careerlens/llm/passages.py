@@ -5,17 +5,17 @@ hash of the short runs inside it, so equal windows have equal anchors wherever t
 next to each other with one anchor form a segment.
 
 1. Anchors are counted over the whole corpus.  Few recur; the rest of the text is done with.
-2. Segments with a recurring anchor move to the task of that anchor, where all equal windows meet.
-   Segments of equal content are merged first, so a passage that a third of the documents share
-   arrives as a few rows.
-3. A solver compares the different segments of a task window by window and marks those windows that
-   occur earlier in another one.  A short phrase in ever new surroundings gives one anchor more
-   segments than a task can hold; their windows are spread by hash instead, and Spark finds the first
-   place of each.
-4. The first place of a segment keeps all but the marked windows; every later place loses it whole.
-
-The set of recurring anchors travels as a bitmap of fixed size.  Another anchor that shares a bit
-costs time, but never changes a result.
+2. Segments with a recurring anchor are named by a digest of their content.  A passage that a third of
+   the documents share becomes a few contents, each with its first place.
+3. Contents may share a window only if they share a longer run, too.  Those that do move, with their
+   units, to the task of their anchor, where all equal windows meet.
+4. A solver compares the contents of a task window by window and marks those windows that occur earlier
+   in another one.  Where an anchor has more contents than a task can hold, as a short phrase in ever
+   new surroundings, they are cut into single windows, which need no solver: their digests name them.
+5. The first place of a content keeps all but the marked windows; every later place loses it whole.
+
+Sets of recurring hashes travel as bitmaps of fixed size.  Another hash that shares a bit costs time,
+but never changes a result.
 """
 
 from __future__ import annotations
@@ -32,11 +32,11 @@ from pyspark.sql import functions as F
 
 from careerlens.llm.tokens import in_chunks
 from careerlens.llm.words import mix
-from careerlens.workspace import new_run_dir
+from careerlens.operators.joins import materialize, salted_join
 
 _BITS = 1 << 28  # 32 MB
 _CHUNK = 2 << 20
-# Segment content that a solver gets at once.  Anchors with more of it are compared by window hashes.
+# Content that a solver gets at once.  Anchors with more of it have their contents cut into single windows.
 _SOLVE_BYTES = 1 << 20
 
 
@@ -46,6 +46,7 @@ class Unit:
 
     window: int
     run: int  # units hashed together for an anchor
+    long_run: int  # units hashed together to tell contents of one anchor apart
     # (texts) -> n + 1 starts of texts among the units, and the units
     split: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
     # Whether a window may lose to an earlier one of its own document.
@@ -109,7 +110,18 @@ def _close_repeats(unit: Unit, units: np.ndarray) -> np.ndarray:
     return np.unique(runs[place[1:][close]]).view(np.int64)
 
 
-def _recurring_bits(docs: DataFrame, unit: Unit) -> np.ndarray:
+def _bitmap(rows: DataFrame, column: str) -> np.ndarray:
+    """Which hashes ``column`` holds, as a bitmap."""
+    place = F.pmod(F.col(column), F.lit(_BITS)) + 1
+    found = rows.groupBy(F.bitmap_bucket_number(place).alias("bucket")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    bits = np.zeros((_BITS // 32_768, 4_096), dtype=np.uint8)
+    for row in found:  # at most 8,192 rows of 4 KB
+        bits[row.bucket - 1] = np.frombuffer(row.bits, dtype=np.uint8)
+    return bits.reshape(-1)
+
+
+def _recurring_anchors(docs: DataFrame, unit: Unit) -> np.ndarray:
     """The bitmap of anchors that occur in more than one segment (or document, if that is what counts)."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,14 +138,7 @@ def _recurring_bits(docs: DataFrame, unit: Unit) -> np.ndarray:
 
     found = docs.mapInArrow(anchors, "anchor long, doc_id long").groupBy("anchor").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n"))
-    place = F.pmod(F.col("anchor"), F.lit(_BITS)) + 1
-    rows = found.filter(F.col("n") > 1 if unit.within_document else F.col("low") < F.col("high")) \
-        .groupBy(F.bitmap_bucket_number(place).alias("bucket")) \
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    bits = np.zeros((_BITS // 32_768, 4_096), dtype=np.uint8)
-    for row in rows:  # at most 8,192 rows of 4 KB
-        bits[row.bucket - 1] = np.frombuffer(row.bits, dtype=np.uint8)
-    return bits.reshape(-1)
+    return _bitmap(found.filter(F.col("n") > 1 if unit.within_document else F.col("low") < F.col("high")), "anchor")
 
 
 def _in_bits(bits: np.ndarray, anchor: np.ndarray) -> np.ndarray:
@@ -141,9 +146,8 @@ def _in_bits(bits: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
 
-_FOUND = "anchor long, digest long, doc_id long, first long, n int, content binary"
+_PLACE = "anchor long, digest long, doc_id long, first long, n int"
 _MARKED = "anchor long, digest long, doc_id long, first long, marks array<int>"
-_WINDOWS = "anchor long, digest long, doc_id long, first long, at int, window long"
 
 
 def _solved(unit: Unit, rows: list[dict], dtype) -> pa.RecordBatch:
@@ -174,8 +178,8 @@ def _window_hashes(units: np.ndarray, length: int) -> np.ndarray:
     return mix(runs[:len(runs) - (length - size)] * np.uint64(0x9E3779B97F4A7C15) + runs[length - size:])
 
 
-def _marked_by_hash(different: DataFrame, unit: Unit, dtype, folder: str) -> DataFrame:
-    """What the solver marks, for anchors with any number of segments; one row for each marked window."""
+def _marked_windows(contents: DataFrame, unit: Unit, dtype) -> DataFrame:
+    """What the solver marks, for anchors with any number of contents; each window is named by its hash."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,31 +195,26 @@ def _marked_by_hash(different: DataFrame, unit: Unit, dtype, folder: str) -> Dat
                     + [pa.array(at.astype(np.int32)), pa.array(hashed.view(np.int64))],
                     ["anchor", "digest", "doc_id", "first", "at", "window"])
 
-    different.mapInArrow(windows, _WINDOWS).write.parquet(f"{folder}/windows")
-    found = different.sparkSession.read.parquet(f"{folder}/windows")
+    schema = "anchor long, digest long, doc_id long, first long, at int, window long"
+    found = materialize(contents.mapInArrow(windows, schema), "windows").withColumn("key", F.struct("anchor", "window"))
     # Places in one document only compete where that counts.
     place = F.struct("doc_id", (F.col("first") + F.col("at") if unit.within_document else F.lit(0)).alias("place"))
-    recurring = found.groupBy("anchor", "window").agg(F.min(place).alias("low"), F.max(place).alias("high")) \
-        .filter("low < high").select("anchor", "window", "low")
-    return found.join(recurring, ["anchor", "window"]).filter(place > F.col("low")) \
-        .select("anchor", "digest", "doc_id", "first", F.array("at", F.col("at") + 1).alias("marks"))
+    recurring = found.groupBy("key").agg(F.min(place).alias("low"), F.max(place).alias("high")) \
+        .filter("low < high").select("key", "low")
+    # One row for each content again, or each of its windows would meet all its places.
+    return salted_join(found, recurring, "key", F.struct("doc_id", "first")).filter(place > F.col("low")) \
+        .groupBy("anchor", "digest", "doc_id", "first") \
+        .agg(F.flatten(F.collect_list(F.array("at", F.col("at") + 1))).alias("marks"))
 
 
-def _may_repeat_itself(row: dict, window: int) -> bool:
-    """Whether two windows of one segment may be equal; the bytes that all its windows share then recur."""
-    content, n = row["content"], row["n"]
+def _may_repeat_itself(content: bytes, n: int, window: int) -> bool:
+    """Whether two of a content's ``n`` windows may be equal; the bytes that all windows share then recur."""
     return n >= window or content.find(content[n - 1:window], n) >= 0
 
 
-def repeated_spans(docs: DataFrame, unit: Unit) -> DataFrame:
-    """Rows (doc_id, spans): units from, to (exclusive), from, to, ... covered by repeated windows.
-
-    ``docs`` holds (doc_id, text) without null ids.  Documents that lose nothing have no row; spans of
-    one document may overlap and come in any order.
-    """
-    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "passages")
-    bits = spark.sparkContext.broadcast(_recurring_bits(docs, unit))
-    dtype = unit.split(pa.array(["a"]))[1].dtype
+def _places(docs: DataFrame, unit: Unit) -> DataFrame:
+    """All segments with a recurring anchor, their digests, and the long runs that windows choose in them."""
+    bits = docs.sparkSession.sparkContext.broadcast(_recurring_anchors(docs, unit))
 
     def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,21 +228,71 @@ def repeated_spans(docs: DataFrame, unit: Unit) -> DataFrame:
                 contents = [raw[size * a:size * b] for a, b in
                             zip(first.tolist(), (first + count + unit.window - 1).tolist())]
                 digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), dtype=np.uint64, count=len(contents))
+                alone = [unit.within_document and _may_repeat_itself(c, n, unit.window)
+                         for c, n in zip(contents, count.tolist())]
+                # Equal windows also choose the same long run.
+                window = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+                owner = np.repeat(np.arange(len(count)), count)
+                if len(window):
+                    chosen = _window_minima(_run_hashes(units, unit.long_run), unit.window - unit.long_run + 1)[window]
+                    fresh = np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (owner[1:] != owner[:-1])])
+                    chosen, owner = chosen[fresh], owner[fresh]
+                else:
+                    chosen = np.zeros(0, dtype=np.uint64)
+                runs = pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(owner, np.arange(len(count) + 1)).astype(np.int32)), pa.array(chosen.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor), pa.array(digests.view(np.int64)), pa.array(part.column("doc_id").to_numpy()[row]),
-                     pa.array(first - starts[row]), pa.array(count.astype(np.int32)), pa.array(contents, pa.binary())],
-                    ["anchor", "digest", "doc_id", "first", "n", "content"])
+                     pa.array(first - starts[row]), pa.array(count.astype(np.int32)), pa.array(alone, pa.bool_()), runs],
+                    ["anchor", "digest", "doc_id", "first", "n", "alone", "runs"])
+
+    return materialize(docs.mapInArrow(recurring, f"{_PLACE}, alone boolean, runs array<long>"), "passage-places")
 
-    docs.mapInArrow(recurring, _FOUND).write.parquet(f"{folder}/found")
-    found = spark.read.parquet(f"{folder}/found")
-    place = F.min(F.struct("doc_id", "first")).alias("place")
-    found.groupBy("anchor", "digest").agg(place, F.count(F.lit(1)).alias("copies"), F.max("n").alias("n")) \
-        .select("anchor", "digest", "place.*", "copies", "n").write.parquet(f"{folder}/places")
-    places = spark.read.parquet(f"{folder}/places")
-    content_bytes = F.sum((F.col("n") + unit.window - 1) * dtype.itemsize)
-    places.groupBy("anchor").agg(content_bytes.alias("size")).filter(F.col("size") > _SOLVE_BYTES) \
-        .select("anchor").write.parquet(f"{folder}/large")
-    large = spark.read.parquet(f"{folder}/large")
+
+def _contents_to_compare(docs: DataFrame, owners: DataFrame, unit: Unit) -> DataFrame:
+    """The units of those contents that may share a window with another one, or hold one twice."""
+    # A long run counts once for each content.
+    runs = owners.select("anchor", "digest", F.explode(F.array_distinct("runs")).alias("run"))
+    bits = docs.sparkSession.sparkContext.broadcast(
+        _bitmap(runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "run"))
+
+    def comparable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = batch.column("runs")
+            known = np.concatenate([[0], np.cumsum(_in_bits(bits.value, runs.flatten().to_numpy()))])
+            ends = np.concatenate([[0], np.cumsum(runs.value_lengths().to_numpy())])
+            kept = (known[ends[1:]] > known[ends[:-1]]) | batch.column("alone").to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(kept)).select(["anchor", "digest", "doc_id", "first", "n"])
+
+    wanted = owners.select("anchor", "digest", "doc_id", "first", "n", "alone", "runs").mapInArrow(comparable, _PLACE) \
+        .groupBy(F.col("doc_id").alias("owner")).agg(F.collect_list(F.struct("anchor", "digest", "first", "n")).alias("wanted"))
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in in_chunks(batch, "text", _CHUNK):
+                starts, units = unit.split(part.column("text"))
+                raw, size, rows = units.tobytes(), units.itemsize, []
+                for at, end, doc_id, wanted in zip(starts[:-1].tolist(), starts[1:].tolist(), part.column("doc_id").to_pylist(),
+                                                   part.column("wanted").to_pylist()):
+                    for place in wanted:
+                        first = at + place["first"]
+                        content = raw[size * first:size * min(first + place["n"] + unit.window - 1, end)]
+                        # Rows of one id can hold different texts.
+                        if xxhash.xxh3_64_intdigest(content) == place["digest"] % 2 ** 64:
+                            rows.append(place | {"doc_id": doc_id, "content": content})
+                yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
+                    [("anchor", pa.int64()), ("digest", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int64()),
+                     ("n", pa.int32()), ("content", pa.binary())]))
+
+    return materialize(docs.join(wanted, F.col("doc_id") == F.col("owner")).select("doc_id", "text", "wanted")
+                       .mapInArrow(cut_out, f"{_PLACE}, content binary"), "passage-contents")
+
+
+def _marked(contents: DataFrame, unit: Unit) -> DataFrame:
+    """The runs of windows, as from, to, from, to, ..., that occur earlier in another content."""
+    dtype = unit.split(pa.array(["a"]))[1].dtype
+    large = materialize(contents.groupBy("anchor").agg(F.sum(F.octet_length("content")).alias("size"))
+                        .filter(F.col("size") > _SOLVE_BYTES).select("anchor"), "large-anchors")
 
     def solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
@@ -251,7 +300,7 @@ def repeated_spans(docs: DataFrame, unit: Unit) -> DataFrame:
         size = 0
         for _, group in itertools.groupby(rows, key=lambda row: row["anchor"]):
             own = list(group)
-            if len(own) > 1 or unit.within_document and _may_repeat_itself(own[0], unit.window):
+            if len(own) > 1 or unit.within_document and _may_repeat_itself(own[0]["content"], own[0]["n"], unit.window):
                 added = sum(len(row["content"]) for row in own)
                 if held and size + added > _SOLVE_BYTES:
                     yield _solved(unit, held, dtype)
@@ -261,33 +310,41 @@ def repeated_spans(docs: DataFrame, unit: Unit) -> DataFrame:
         if held:
             yield _solved(unit, held, dtype)
 
-    def different(rows: DataFrame) -> DataFrame:
-        # The first place of each content brings its units along.
-        return rows.join(places.select("anchor", "digest", "doc_id", "first"), ["anchor", "digest", "doc_id", "first"])
-
-    different(found.join(large, "anchor", "left_anti")).repartition("anchor").sortWithinPartitions("anchor") \
-        .mapInArrow(solved, _MARKED).filter(F.size("marks") > 0).write.parquet(f"{folder}/marked")
+    marked = contents.join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor") \
+        .mapInArrow(solved, _MARKED).filter(F.size("marks") > 0)
     if not large.isEmpty():
-        _marked_by_hash(different(found.join(large, "anchor", "left_semi")), unit, dtype, folder) \
-            .write.mode("append").parquet(f"{folder}/marked")
-    marked = spark.read.parquet(f"{folder}/marked")
+        marked = marked.unionByName(_marked_windows(contents.join(large, "anchor", "left_semi"), unit, dtype))
+    return materialize(marked, "passage-marks")
+
+
+def repeated_spans(docs: DataFrame, unit: Unit) -> DataFrame:
+    """Rows (doc_id, spans): units from, to (exclusive), from, to, ... covered by repeated windows.
+
+    ``docs`` holds (doc_id, text) without null ids.  Documents that lose nothing have no row; spans of
+    one document may overlap and come in any order.
+    """
+    found = _places(docs, unit)
+    place = F.min(F.struct("doc_id", "first")).alias("place")
+    owners = materialize(found.groupBy("anchor", "digest").agg(
+        place, F.count(F.lit(1)).alias("copies"), F.max("n").alias("n"), F.max("alone").alias("alone"),
+        F.first("runs").alias("runs")).select("anchor", "digest", "place.*", "copies", "n", "alone", "runs"), "passage-owners")
+    marked = _marked(_contents_to_compare(docs, owners, unit), unit)
 
     def spans(first, marks):
         # A run of windows covers its units up to the end of its last window.
         return F.transform(marks, lambda m, k: first + m + F.when(k % 2 == 1, unit.window - 1).otherwise(0))
 
-    kept = marked.select("doc_id", "first", "anchor", "digest", "marks")
-    owner = places.filter("copies > 1").select(
+    found = found.drop("alone", "runs")
+    owner = owners.filter("copies > 1").select(
         "anchor", "digest", F.col("doc_id").alias("owner"), F.col("first").alias("owner_first"))
-    later = found.drop("content").join(owner, ["anchor", "digest"]).filter(
+    later = found.join(owner, ["anchor", "digest"]).filter(
         (F.col("doc_id") > F.col("owner")) | (F.lit(unit.within_document) & (F.col("first") > F.col("owner_first"))
                                               & (F.col("doc_id") == F.col("owner"))))
     lost = later.select("doc_id", F.array(F.col("first"), F.col("first") + F.col("n") + unit.window - 1).alias("spans"))
     if not unit.within_document:
         # All places in the owner's document lose what other documents had before it.
-        kept = found.drop("content").join(kept.select("anchor", "digest", "doc_id", "marks"),
-                                          ["anchor", "digest", "doc_id"])
-    return lost.unionByName(kept.select("doc_id", spans(F.col("first"), F.col("marks")).alias("spans"))) \
+        marked = found.join(marked.select("anchor", "digest", "doc_id", "marks"), ["anchor", "digest", "doc_id"])
+    return lost.unionByName(marked.select("doc_id", spans(F.col("first"), F.col("marks")).alias("spans"))) \
         .groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 

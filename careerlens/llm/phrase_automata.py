@@ -22,9 +22,8 @@ WINDOW = 50
 
 
 def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Words as 32-bit codes, the widest letters that an automaton takes."""
     words = split_words(texts)
-    return words.starts, (words.hashes >> np.uint64(33)).astype(np.uint32)
+    return words.starts, words.hashes
 
 
 def earlier_windows(contents: list[np.ndarray], ranks: list[np.ndarray]) -> list[np.ndarray]:
@@ -32,7 +31,9 @@ def earlier_windows(contents: list[np.ndarray], ranks: list[np.ndarray]) -> list
     import ahocorasick
 
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    passages = [tuple(content.tolist()) for content in contents]
+    # The letters of an automaton have 32 bits at most, so words are numbered.
+    numbers = np.unique(np.concatenate(contents), return_inverse=True)[1] + 1
+    passages = [tuple(own.tolist()) for own in np.split(numbers, np.cumsum([len(c) for c in contents])[:-1])]
     for passage, own in zip(passages, ranks):
         for at, rank in enumerate(own.tolist()):
             phrase = passage[at:at + WINDOW]
@@ -47,7 +48,7 @@ def earlier_windows(contents: list[np.ndarray], ranks: list[np.ndarray]) -> list
     return marks
 
 
-WORDS = Unit(window=WINDOW, run=8, split=_word_codes, within_document=False, earlier=earlier_windows)
+WORDS = Unit(window=WINDOW, run=8, long_run=32, split=_word_codes, within_document=False, earlier=earlier_windows)
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -75,6 +76,6 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                     [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)],
                     ["doc_id", "n_words", "n_removed", "kept"])
 
-    return docs.join(spans.hint("shuffle_hash"), F.col("doc_id") == F.col("owner"), "left") \
+    return docs.join(spans, F.col("doc_id") == F.col("owner"), "left") \
         .select("doc_id", "text", "spans") \
         .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")

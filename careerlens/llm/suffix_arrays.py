@@ -146,7 +146,7 @@ def earlier_windows(contents: list[np.ndarray], ranks: list[np.ndarray]) -> list
     return [marked[start:start + len(own)] for start, own in zip(starts, ranks)]
 
 
-BYTES = Unit(window=WINDOW, run=32, split=text_bytes, within_document=True, earlier=earlier_windows)
+BYTES = Unit(window=WINDOW, run=32, long_run=64, split=text_bytes, within_document=True, earlier=earlier_windows)
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
@@ -176,6 +176,6 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
                     [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)],
                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.join(spans.hint("shuffle_hash"), F.col("doc_id") == F.col("owner"), "left") \
+    return docs.join(spans, F.col("doc_id") == F.col("owner"), "left") \
         .select("doc_id", "text", "spans") \
         .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

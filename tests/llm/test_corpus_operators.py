@@ -191,6 +191,14 @@ def test_repeated_passages(docs, empty, texts, monkeypatch, solve_bytes):
     assert phrase_automata.remove_repeated_passages(empty).count() == 0
 
 
+def test_passages_that_differ_in_one_word_both_stay(spark):
+    rest = " ".join(f"w{k}" for k in range(49))
+    texts = {k: f"{rest} {word} {rest}" for k, word in enumerate(["ID-30010", "ID-55647", *(f"ID-{n}" for n in range(300))])}
+    docs = spark.createDataFrame([*texts.items(), (900, texts[1])], "doc_id long, text string")
+    found = {row.doc_id: row.n_removed for row in phrase_automata.remove_repeated_passages(docs).collect()}
+    assert found == dict.fromkeys(texts, 0) | {900: 99}
+
+
 def _components(texts: dict[int, str | None], size: int, percent: int) -> dict[int, tuple[int, int]]:
     sets = {}
     for i, text in texts.items():
