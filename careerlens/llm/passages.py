@@ -235,6 +235,8 @@ def _places(docs: DataFrame, unit: Unit) -> DataFrame:
                 owner = np.repeat(np.arange(len(count)), count)
                 if len(window):
                     chosen = _window_minima(_run_hashes(units, unit.long_run), unit.window - unit.long_run + 1)[window]
+                    # Neighbouring segments share runs, too, but never an anchor.
+                    chosen = mix(chosen * np.uint64(0x9E3779B97F4A7C15) + anchor[owner].view(np.uint64))
                     fresh = np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (owner[1:] != owner[:-1])])
                     chosen, owner = chosen[fresh], owner[fresh]
                 else:
