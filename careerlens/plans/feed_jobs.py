@@ -59,7 +59,7 @@ def usable_id_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def unique_feed_postings(pages: DataFrame, elements: DataFrame | None = None) -> DataFrame:
     """One record per usable id across the feed: first sighting's fields and sighting count."""
     elements = feed.job_elements(pages) if elements is None else elements
-    return first_sightings(elements.join(feed.crawl_starts(pages), "crawl_id"), FEED_ORDER)
+    return first_sightings(elements, FEED_ORDER)
 
 
 def feed_unique_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,4 +160,4 @@ def scheduled_ingest(spark: SparkSession, data_dir: str, store_dir: str | None =
 def posting_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each posting changed from crawl to crawl: one row for each run of unchanged content."""
     pages = read_table(spark, data_dir, "feed_history")
-    return content_versions(feed.job_elements(pages).join(feed.crawl_starts(pages), "crawl_id"))
+    return content_versions(feed.job_elements(pages))

@@ -1,8 +1,8 @@
 """Staged feed files: one JSON array of posting records per file.
 
 A file loads only if its text, as a whole, is a JSON array of objects; a missing file (null
-payload), a cut-off array or any other text loads nothing and is listed as skipped.  Each
-file is parsed inside one task (a file is the unit of staging and is bounded in size).
+payload), a cut-off array or any other text loads nothing and is listed as skipped.  A file is
+cut into its records inside one task; the records are parsed after that.
 """
 
 from __future__ import annotations
@@ -10,23 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careerlens.sources.feed import field_text, id_reason
-
-
-# Files from this size on may exceed what one VARIANT holds.  They load if they parse; one that is
-# not visibly cut off and yet does not parse stops the job, since it may well be whole.
-PARSER_BYTES = 64 << 20
+from careerlens.sources.json_records import Record, is_object, once, parsed_record, records_of, whole_value
+from careerlens.sources.tables import POSTING_FIELDS
 
 
 def _records(payload: Column) -> Column:
-    doc = F.try_parse_json(payload)
-    is_array = doc.isNotNull() & payload.rlike(r"^[ \t\n\r]*\[")
-    records = F.try_variant_get(doc, "$", "array<variant>")
-    all_objects = F.forall(records, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-    too_large = doc.isNull() & (F.octet_length(payload) > PARSER_BYTES) & payload.rlike(r"^[ \t\n\r]*\[") \
-        & F.right(F.rtrim(payload), F.lit(1)).isin("]", "\n")
-    return F.when(too_large, F.raise_error(F.lit("a staged file is too large to parse; stage it in smaller files"))
-                  .cast("array<variant>")).when(is_array & all_objects, records)
+    return once(records_of(whole_value(payload)), lambda records: F.when(F.forall(records, is_object), records))
 
 
 def batch_status(batches: DataFrame) -> DataFrame:
@@ -42,11 +31,11 @@ def batch_status(batches: DataFrame) -> DataFrame:
 
 def staged_batch_records(batches: DataFrame) -> DataFrame:
     """One row per record of every loadable batch, in file order, with its id verdict."""
-    parsed = batches.select("batch_id", "staged_at", F.posexplode(_records(F.col("payload"))).alias("position", "e"))
-    raw_id, reason, usable = id_reason(F.col("e"))
-    fields = ["title", "company", "location", "date", "url", "description", "salary", "source", "type"]
-    return parsed.select(
+    cut = batches.select("batch_id", "staged_at", F.posexplode(_records(F.col("payload"))).alias("position", "record")) \
+        .withColumn("record", parsed_record(F.col("record"), POSTING_FIELDS))
+    record = Record(F.col("record"))
+    raw_id, reason, usable = record.id_verdict()
+    return cut.select(
         "batch_id", "staged_at", F.col("position").cast("int").alias("position"),
         raw_id.alias("raw_id"), reason.alias("id_reason"), usable.alias("usable_id"),
-        *[field_text(F.col("e"), f).alias(f) for f in fields],
-    )
+        *[record.text(field).alias(field) for field in POSTING_FIELDS if field != "id"])

@@ -1,39 +1,34 @@
 """Continuous feed ingestion with Structured Streaming.
 
-Landed pages arrive in any order, late and repeated.  Each micro-batch is committed once to a
-landed table under its batch id, partitioned by crawl (a replayed batch finds its folder
-committed and leaves it as is, so landing is idempotent).  Ids are inserted only where the
-decision can no longer change:
-
-* runs are ordered as sightings are (crawl start, crawl, location order);
-* a run is *closed* once its stop page and every page below it have landed;
-* the *settled* runs are those of the earliest crawl, from its first location on, up to the first
-  run that is not closed or has not landed; the first sighting of an id within them is final.
-
-Later crawls wait for the end of input, since nothing tells how many runs the crawl before them
-still brings.  The one assumption is that crawls begin to land in the order of their start.
-
-The work per micro-batch is incremental.  Only the crawls that received pages are re-read
-(partition pruning on the crawl column) to refresh their runs' status in a small run-status
-table (one row per run, written as a new version per batch).  The settled frontier is found on
-that table, and pages are read again only for the crawls holding runs that became settled in
-this batch; their first sightings are inserted and the runs marked as done.  When the input
-is exhausted, :func:`finish` runs the batch load over everything landed once, which adds the
-ids of runs that never closed (runs without an end page).  The store's anti join makes every
-step safe to repeat after a restart; the streaming checkpoint and the status versions are the
-progress record.
+Landed pages arrive in any order, late and repeated.  The first sighting of an id counts, so a crawl
+can only be stored once it is whole and no earlier one can still arrive.  Nothing in the pages tells
+that: a crawl may skip locations, and a run may end without a stop page.  So the stream is told the
+*lateness*, a promise about arrival: once a page fetched at a time t has arrived, no further page comes
+from a crawl that started before t less the lateness.  Such crawls are whole, and all crawls before
+them are, too.  Without a lateness, nothing is stored before the input ends.
+
+Each micro-batch is committed once to a landed table under its batch id, partitioned by crawl (a
+replayed batch finds its folder committed and leaves it as is).  A small table with one row per crawl
+holds its start, its last page and whether it is stored; a new version is written with each batch.
+Pages are parsed once, when their crawl is stored.  If the promise is broken, the crawl that got
+another page is read again, so no id is lost, but a posting may keep the fields of a later sighting.
+
+The store's anti join makes every step safe to repeat after a restart; the streaming checkpoint and the
+versions of the crawl table are the progress record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from careerlens.operators.ingest import PostingStore, first_sightings
+from careerlens.operators.ingest import PostingStore
 from careerlens.operators.joins import materialize
-from careerlens.sources import feed
-from careerlens.sources.tables import POSTING_FIELDS
+from careerlens.plans.feed_jobs import ingest_pages
 from careerlens.workspace import latest_version, write_once
 
 FEED_PAGE_SCHEMA = T.StructType([
@@ -46,113 +41,60 @@ FEED_PAGE_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-RUN_ORDER = ["crawl_start", "crawl_id", "location_order"]
-SIGHTING_ORDER = [*RUN_ORDER, "page", "position"]
+CRAWL_SCHEMA = "crawl_id long, crawl_start timestamp_ntz, last_page timestamp_ntz, stored boolean"
 
-STATUS_SCHEMA = T.StructType([
-    T.StructField("crawl_id", T.LongType()),
-    T.StructField("location", T.StringType()),
-    T.StructField("location_order", T.IntegerType()),
-    T.StructField("crawl_start", T.TimestampNTZType()),
-    T.StructField("closed", T.BooleanType()),
-    T.StructField("inserted", T.BooleanType()),
-])
 
+class FeedStream:
+    """One ingestion stream into ``store``; ``landed_dir`` keeps its pages and its progress."""
 
-def read_landed(spark: SparkSession, landed_dir: str, crawls: list[int] | None = None) -> DataFrame:
-    """Landed pages, optionally only of ``crawls`` (read by partition pruning)."""
-    pages = spark.read.option("basePath", landed_dir).parquet(f"{landed_dir}/batch=*")
-    pages = pages.withColumn("crawl_id", F.col("crawl_id").cast("long"))
-    if crawls is not None:
-        pages = pages.filter(F.col("crawl_id").isin(crawls))
-    return pages.select(*[f.name for f in FEED_PAGE_SCHEMA.fields])
-
-
-def run_status(pages: DataFrame) -> DataFrame:
-    """Per run of ``pages``: its order keys and whether it is closed."""
-    flagged = feed.pages_with_stops(pages)
-    runs = flagged.groupBy(*feed.RUN_KEY).agg(
-        F.min("location_order").alias("location_order"),
-        F.max("stop_page").alias("stop_page"),
-        F.count(F.when(F.col("page") < F.col("stop_page"), 1)).alias("below"),
-    ).join(feed.crawl_starts(pages), "crawl_id")
-    closed = F.col("stop_page").isNotNull() & (F.col("below") == F.col("stop_page") - 1)
-    return runs.select("crawl_id", "location", "location_order", "crawl_start", closed.alias("closed"))
-
-
-def settled_flags(status: DataFrame) -> DataFrame:
-    """``status`` with ``settled``: the run and every run before it, landed or not, are closed."""
-    order = F.struct(*RUN_ORDER)
-    # Locations are numbered from 1 and runs of all crawls from 1 on, so the numbers part at the
-    # first gap, or where the second crawl begins.  The table has one small row per run.
-    gap = F.row_number().over(Window.orderBy(*RUN_ORDER)) != F.col("location_order")
-    status = status.withColumn("_open", ~F.col("closed") | gap)
-    # One row (a global aggregate over the run table), attached to every run by a broadcast join.
-    frontier = status.agg(F.min(F.when(F.col("_open"), order)).alias("frontier")).withColumn("_one", F.lit(1))
-    tagged = status.withColumn("_one", F.lit(1)).join(F.broadcast(frontier), "_one")
-    settled = F.col("frontier").isNull() | (order < F.col("frontier"))
-    return tagged.withColumn("settled", settled).drop("_one", "_open", "frontier")
-
-
-class StreamState:
-    """The versioned run-status table of one ingestion stream."""
-
-    def __init__(self, spark: SparkSession, state_dir: str):
+    def __init__(self, spark: SparkSession, landed_dir: str, store: PostingStore, lateness: dt.timedelta | None = None):
         self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-
-    def latest(self) -> DataFrame:
-        version = latest_version(self.spark, self.state_dir)
+        self.landed_dir = landed_dir.rstrip("/")
+        self.crawls_dir = f"{self.landed_dir}_crawls"
+        self.store = store
+        self.lateness = lateness
+
+    def crawls(self) -> DataFrame:
+        """What is known about each crawl so far."""
+        version = latest_version(self.spark, self.crawls_dir)
         if version is None:
-            return self.spark.createDataFrame([], STATUS_SCHEMA)
-        return self.spark.read.schema(STATUS_SCHEMA).parquet(version)
-
-    def write(self, status: DataFrame, batch_id: int) -> DataFrame:
-        path = f"{self.state_dir}/v={batch_id:012d}"
-        write_once(status.select(*[f.name for f in STATUS_SCHEMA.fields]), path)
-        return self.spark.read.schema(STATUS_SCHEMA).parquet(path)
-
-
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landed_dir: str,
-                  state: StreamState, store: PostingStore) -> None:
-    """Land one micro-batch and insert the ids of runs that became settled."""
-    if batch_id == 0 and latest_version(spark, state.state_dir, "v=000000000001"):
-        raise ValueError(f"{landed_dir} belongs to an earlier stream; go on with its checkpoint or take a new folder")
-    write_once(batch, f"{landed_dir}/batch={batch_id}", partition_by=["crawl_id"])
-    touched = [r["crawl_id"] for r in batch.select("crawl_id").distinct().collect()]
-    previous = state.latest()
-    fresh = run_status(read_landed(spark, landed_dir, touched)).join(
-        previous.select(*feed.RUN_KEY, "inserted"), feed.RUN_KEY, "left").withColumn(
-        "inserted", F.coalesce(F.col("inserted"), F.lit(False)))
-    kept = previous.filter(~F.col("crawl_id").isin(touched))
-    status = materialize(settled_flags(kept.unionByName(fresh.select(*[f.name for f in STATUS_SCHEMA.fields]))),
-                         "stream-status")
-    newly = status.filter(F.col("settled") & ~F.col("inserted")).select(*feed.RUN_KEY)
-    crawls = [r["crawl_id"] for r in newly.select("crawl_id").distinct().collect()]
-    if crawls:
-        pages = read_landed(spark, landed_dir, crawls)
-        elements = feed.job_elements(pages).join(feed.crawl_starts(pages), "crawl_id")
-        firsts = first_sightings(elements.join(newly, feed.RUN_KEY, "left_semi"), SIGHTING_ORDER)
-        store.insert_new(firsts.select(*POSTING_FIELDS))
-    state.write(status.withColumn("inserted", F.col("inserted") | F.col("settled")), batch_id)
-
-
-def start(spark: SparkSession, landing_dir: str, landed_dir: str, store: PostingStore,
-          checkpoint_dir: str, files_per_trigger: int = 1):
-    """Start the ingestion stream over parquet files arriving in ``landing_dir``."""
-    pages = (spark.readStream.schema(FEED_PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-             .parquet(landing_dir))
-    state = StreamState(spark, f"{landed_dir}_status")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, batch_id, landed_dir, state, store)
-
-    return pages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir).start()
-
-
-def finish(spark: SparkSession, landed_dir: str, store: PostingStore) -> DataFrame:
-    """End of input: load everything landed with the batch rules; return all inserted rows."""
-    from careerlens.plans.feed_jobs import ingest_pages
-
-    ingest_pages(read_landed(spark, landed_dir), store)
-    return store.appended()
+            return self.spark.createDataFrame([], CRAWL_SCHEMA)
+        return self.spark.read.schema(CRAWL_SCHEMA).parquet(version)
+
+    def _store_crawls(self, crawls: DataFrame) -> None:
+        """Insert the new ids of ``crawls``, of which only the landed folders are read."""
+        wanted = [row["crawl_id"] for row in crawls.select("crawl_id").collect()]
+        if wanted:
+            pages = self.spark.read.option("basePath", self.landed_dir).parquet(f"{self.landed_dir}/batch=*")
+            own = pages.withColumn("crawl_id", F.col("crawl_id").cast("long")).filter(F.col("crawl_id").isin(wanted))
+            ingest_pages(own.select(FEED_PAGE_SCHEMA.names), self.store)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Land one micro-batch, and store the crawls that are whole now."""
+        if batch_id == 0 and latest_version(self.spark, self.crawls_dir, "v=000000000001"):
+            raise ValueError(f"{self.landed_dir} belongs to an earlier stream; go on with its checkpoint or take a new folder")
+        write_once(batch.filter("crawl_id is not null"), f"{self.landed_dir}/batch={batch_id}", partition_by=["crawl_id"])
+        # A crawl with new pages counts as not stored, whatever was stored of it.
+        arrived = batch.filter("crawl_id is not null").groupBy("crawl_id").agg(
+            F.min("fetched_at").alias("crawl_start"), F.max("fetched_at").alias("last_page"), F.lit(False).alias("stored"))
+        crawls = materialize(self.crawls().unionByName(arrived).groupBy("crawl_id").agg(
+            F.min("crawl_start").alias("crawl_start"), F.max("last_page").alias("last_page"), F.min("stored").alias("stored")),
+            "feed-stream-crawls")
+        whole = F.lit(False)
+        if self.lateness is not None:
+            last = crawls.agg(F.max("last_page")).first()[0]
+            if last is not None:
+                whole = F.coalesce(F.col("crawl_start") < F.lit(last - self.lateness), F.lit(False))
+        self._store_crawls(crawls.filter(whole & ~F.col("stored")))
+        write_once(crawls.withColumn("stored", F.col("stored") | whole), f"{self.crawls_dir}/v={batch_id:012d}")
+
+    def start(self, landing_dir: str, checkpoint_dir: str, files_per_trigger: int = 1) -> StreamingQuery:
+        """Start ingesting parquet files that arrive in ``landing_dir``."""
+        pages = (self.spark.readStream.schema(FEED_PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+                 .parquet(landing_dir))
+        return pages.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint_dir).start()
+
+    def finish(self) -> DataFrame:
+        """End of input: store all other crawls; return every row that the stream inserted."""
+        self._store_crawls(self.crawls().filter(~F.col("stored")))
+        return self.store.appended()

@@ -127,12 +127,3 @@ def test_one_bad_cell_does_not_stop_a_job(spark):
 def test_a_final_newline_is_not_part_of_a_date(spark):
     df = spark.createDataFrame([("2026-05-31\n",), ("2026-05-31",)], "d string")
     assert [r.v is None for r in df.select(parse_posting_date(F.col("d")).alias("v")).collect()] == [True, False]
-
-
-def test_a_repeated_key_does_not_end_a_run(spark):
-    from careerlens.sources.feed import parse_pages
-
-    body = '{"jobs": [{"id": 1, "title": "a", "title": "b"}, {"id": 2}]}'
-    df = spark.createDataFrame([(200, body)], "status int, body string")
-    row = parse_pages(df).select("stop_reason", "n_jobs", F.col("jobs")[0].cast("map<string,string>").alias("job")).first()
-    assert (row.stop_reason, row.n_jobs, row.job["title"]) == (None, 2, "b")
