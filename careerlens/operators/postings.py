@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from careerlens.functions.dates import parse_posting_date
 from careerlens.functions.text import split_words
 from careerlens.operators.counting import by_count, count_labels
-from careerlens.workspace import latest_version, write_once
+from careerlens.workspace import write_once
 
 REGION_NAME = "California"
 REGION_CODE = "CA"
@@ -36,19 +36,12 @@ def materialize_subset(df: DataFrame, path: str, partition_by: list[str] | None
     """Replace the subset table at ``path`` with ``df`` and return a scan of the new copy.
 
     The table is a folder of versions; the new rows are committed as a new, later version, so
-    readers of :func:`current_subset` switch at once and nothing older is changed or deleted.
+    readers of the latest one switch at once and nothing older is changed or deleted.
     """
     version = f"{path.rstrip('/')}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     write_once(df, version, partition_by)
-    return df.sparkSession.read.parquet(version)
-
-
-def current_subset(spark, path: str) -> DataFrame:
-    """The latest committed version of a subset table written by :func:`materialize_subset`."""
-    version = latest_version(spark, path)
-    if version is None:
-        raise FileNotFoundError(f"no committed subset under {path}")
-    return spark.read.parquet(version)
+    # An empty partitioned table has no file that could tell its columns.
+    return df.sparkSession.read.schema(df.schema).parquet(version).select(df.columns)
 
 
 def title_word_counts(regional: DataFrame, above: int = 5) -> DataFrame:

@@ -35,7 +35,7 @@ from careerlens.operators.scoring import (
     _units,
     final_top_k,
     local_top_k,
-    prepare_pool,
+    ordered_pool,
 )
 
 log = logging.getLogger(__name__)
@@ -69,12 +69,13 @@ def pruned_top_k(candidate_vecs: DataFrame, pool: DataFrame, k: int = 10, dim: i
                  probe_factor: int = 4, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """The ``k`` best pooled postings per candidate, scoring only clusters that can matter."""
     spark = pool.sparkSession
-    prepared, fields = prepare_pool(pool)
-    with_unit = prepared.withColumn("_u", _unit("description_vec"))
+    fields = ["title", "company"]
+    ordered = ordered_pool(pool, fields)
+    with_unit = ordered.select("place", "description_vec").withColumn("_u", _unit("description_vec"))
     n_pool = with_unit.count()
     if n_pool == 0:
         return final_top_k(local_top_k(candidate_vecs.withColumn("g", F.lit(0)), with_unit.withColumn("g", F.lit(0)),
-                                       ["g"], fields, k, dim), fields, k)
+                                       ["g"], k, dim), ordered, fields, k)
     n_clusters = max(1, min(n_pool, int(math.sqrt(n_pool))))
     kmeans = KMeans(k=n_clusters, seed=seed, maxIter=10, featuresCol="_f", predictionCol="cluster")
     vectors = with_unit.withColumn("_f", array_to_vector("_u"))
@@ -94,9 +95,8 @@ def pruned_top_k(candidate_vecs: DataFrame, pool: DataFrame, k: int = 10, dim: i
         sizes[row["cluster"]] = row["size"]
     subs_df = spark.createDataFrame(
         [(i, max(1, math.ceil(int(sz) / block_rows))) for i, sz in enumerate(sizes)], "cluster int, n_sub int")
-    key = ["_id_null", "_id", *fields]
     pool_keyed = clustered.drop("_u").join(F.broadcast(subs_df), "cluster").withColumn(
-        "sub", F.pmod(F.xxhash64(*key), F.col("n_sub")).cast("int")).drop("n_sub")
+        "sub", F.pmod(F.xxhash64("place"), F.col("n_sub")).cast("int")).drop("n_sub")
     need = probe_factor * k
 
     def route_first(batches):
@@ -137,12 +137,12 @@ def pruned_top_k(candidate_vecs: DataFrame, pool: DataFrame, k: int = 10, dim: i
         expanded = routes.join(F.broadcast(subs_df), "cluster").withColumn(
             "sub", F.explode(F.sequence(F.lit(0), F.col("n_sub") - 1))).drop("n_sub")
         keyed = expanded.join(cands, "candidate_id")
-        return local_top_k(keyed, pool_keyed, ["cluster", "sub"], fields, k, dim)
+        return local_top_k(keyed, pool_keyed, ["cluster", "sub"], k, dim)
 
     sizes_df = spark.createDataFrame([(i, int(sz)) for i, sz in enumerate(sizes)], "cluster int, size long")
     first_routes = materialize(cands.mapInPandas(route_first, ROUTE_SCHEMA), "routes")
     first_pass = materialize(score_routes(first_routes), "first-pass")
-    provisional = final_top_k(first_pass, fields, k).groupBy("candidate_id").agg(
+    provisional = final_top_k(first_pass, ordered, fields, k).groupBy("candidate_id").agg(
         F.when(F.count(F.lit(1)) >= k, F.min("match_score")).alias("_threshold"))
     with_threshold = cands.join(provisional, "candidate_id", "left")
     rest_routes = materialize(with_threshold.mapInPandas(route_rest, ROUTE_SCHEMA), "routes")
@@ -151,4 +151,4 @@ def pruned_top_k(candidate_vecs: DataFrame, pool: DataFrame, k: int = 10, dim: i
     if scored["n"]:
         log.info("pruned search scored %d of %d pairs", scored["pairs"], scored["n"] * n_pool)
     second_pass = score_routes(rest_routes)
-    return final_top_k(first_pass.unionByName(second_pass), fields, k)
+    return final_top_k(first_pass.unionByName(second_pass), ordered, fields, k)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careerlens.operators import matching as ops
-from careerlens.operators.scoring import pair_scores, round_half_away, top_k_matches
+from careerlens.operators.scoring import local_top_k, nearest_neighbors, ordered_pool, pair_scores, round_half_away, top_k_matches
 from careerlens.plans import matching_jobs as jobs
 from careerlens.plans import matching_sql as sql
 from tests.compare import assert_same_rows
@@ -95,6 +95,29 @@ def test_blocked_top_k_equals_brute_force(spark):
     assert sorted((r.candidate_id, r.id) for r in blocked) == want
 
 
+def test_only_k_rows_leave_a_block_where_all_scores_tie(spark):
+    vector = [1.0, 0.0]
+    cands = spark.createDataFrame([(c, vector, vector, vector, 0) for c in range(3)], "candidate_id long, objective_vec "
+                                  "array<double>, skills_vec array<double>, responsibilities_vec array<double>, g int")
+    pool = spark.createDataFrame([(None if i == 50 else i, f"t{i}", "co", vector, 0) for i in range(100, 0, -1)],
+                                 "id long, title string, company string, description_vec array<double>, g int")
+    placed = ordered_pool(pool, ["title"]).withColumn("g", F.lit(0))
+    assert local_top_k(cands, placed, ["g"], 4, dim=2).count() == 12
+    found = top_k_matches(cands, pool, k=4, dim=2, block_rows=9).filter("candidate_id = 1").collect()
+    assert {(r.id, r.title) for r in found} == {(None, "t50"), (1, "t1"), (2, "t2"), (3, "t3")}
+
+
+def test_equal_vectors_tie_in_all_blocks(spark):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(5, 33))
+    rows = [(i, points[i % 5].tolist()) for i in range(150)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbors(table, k=6, block_rows=11).collect()
+    for i in range(150):
+        same = [j for j in range(i % 5, 150, 5) if j != i][:6]
+        assert [r.neighbor_id for r in sorted(found, key=lambda r: r["rank"]) if r.vec_id == i] == same
+
+
 def test_round_half_away_from_zero():
     vals = np.array([0.0000005, 0.4799625, 0.1234565, -0.0000015, 0.25])
     assert round_half_away(vals).tolist() == [0.000001, 0.479963, 0.123457, -0.000002, 0.25]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from careerlens.plans import posting_jobs, posting_sql, resume_jobs, resume_sql
+from careerlens.sources.tables import POSTING_FIELDS, table_path
 from tests.compare import assert_same_rows
 
 RESUME_CASES = [
@@ -41,3 +42,15 @@ def test_resume_reports(spark, data_root, folder, job, sql):
 def test_posting_reports(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), sql, data_dir, ["postings"])
+
+
+def test_regions_without_postings_have_a_zero_row(spark, tmp_path):
+    folder = str(tmp_path)
+    spark.createDataFrame([(1, "Oslo"), (2, None)], "id long, location string").selectExpr(
+        "id", "location", *[f"cast(null as string) as {f}" for f in POSTING_FIELDS if f not in ("id", "location")]
+    ).write.parquet(table_path(folder, "postings"))
+    spark.createDataFrame([(1, "Alabama", "AL"), (2, "Alaska", "AK")], "location_order int, location string, state_code string") \
+        .write.parquet(table_path(folder, "search_locations"))
+    rows = posting_jobs.state_posting_reports(spark, folder).orderBy("location_order").collect()
+    assert [(r.location, r.report, r.label, r["count"]) for r in rows] == [
+        ("Alabama", "recent", None, 0), ("Alaska", "recent", None, 0)]
