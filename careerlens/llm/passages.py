@@ -7,8 +7,8 @@ next to each other with one anchor form a segment.
 1. Anchors are counted over the whole corpus.  Few recur; the rest of the text is done with.
 2. Segments with a recurring anchor are named by a digest of their content.  A passage that a third of
    the documents share becomes a few contents, each with its first place.
-3. Contents may share a window only if they share a longer run, too.  Those that do move, with their
-   units, to the task of their anchor, where all equal windows meet.
+3. Contents may share a window only if they share a pair of neighbouring runs, too.  Those that do move,
+   with their units, to the task of their anchor, where all equal windows meet.
 4. A solver compares the contents of a task window by window and marks those windows that occur earlier
    in another one.  Where an anchor has more contents than a task can hold, as a short phrase in ever
    new surroundings, they are cut into single windows, which need no solver: their digests name them.
@@ -46,7 +46,6 @@ class Unit:
 
     window: int
     run: int  # units hashed together for an anchor
-    long_run: int  # units hashed together to tell contents of one anchor apart
     # (texts) -> n + 1 starts of texts among the units, and the units
     split: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
     # Whether a window may lose to an earlier one of its own document.
@@ -64,6 +63,10 @@ def _run_hashes(units: np.ndarray, length: int) -> np.ndarray:
     return mix(hashed)
 
 
+def _runs(unit: Unit, units: np.ndarray) -> np.ndarray:
+    return _run_hashes(units, unit.run) if len(units) >= unit.window else np.zeros(0, dtype=np.uint64)
+
+
 def _window_minima(values: np.ndarray, length: int) -> np.ndarray:
     size = 1
     while 2 * size <= length:
@@ -71,17 +74,20 @@ def _window_minima(values: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (length - size)], values[length - size:]) if size < length else values
 
 
-def segments(unit: Unit, starts: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows and anchor of all segments; places count over all texts."""
+def segments(unit: Unit, starts: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First window, number of windows and anchor of all segments; places count over all texts.
+
+    ``runs`` holds the hashes of all runs; there are none if no window fits.
+    """
     none = np.zeros(0, dtype=np.int64)
-    if len(units) < unit.window:
+    if not len(runs):
         return none, none, none
-    anchors = _window_minima(_run_hashes(units, unit.run), unit.window - unit.run + 1)
+    anchors = _window_minima(runs, unit.window - unit.run + 1)
     opens = np.zeros(len(anchors) + 1, dtype=bool)
     opens[0] = opens[-1] = True
     opens[1:-1] = anchors[1:] != anchors[:-1]
     # Windows must not reach over the end of their text.
-    whole = np.zeros(len(units) + 1, dtype=np.int32)
+    whole = np.zeros(int(starts[-1]) + 1, dtype=np.int32)
     ends = starts[1:]
     last = np.maximum(ends - unit.window + 1, starts[:-1])
     np.add.at(whole, starts[:-1], 1)
@@ -94,14 +100,14 @@ def segments(unit: Unit, starts: np.ndarray, units: np.ndarray) -> tuple[np.ndar
     return first[kept], count[kept], anchors[first[kept]].view(np.int64)
 
 
-def _close_repeats(unit: Unit, units: np.ndarray) -> np.ndarray:
+def _close_repeats(unit: Unit, runs: np.ndarray) -> np.ndarray:
     """Anchors that occur twice within one window's reach, as in text that repeats a short phrase.
 
     Windows of such text can be equal and yet lie in one segment.
     """
-    if len(units) < unit.window:
+    if not len(runs):
         return np.zeros(0, dtype=np.int64)
-    runs, reach = _run_hashes(units, unit.run), unit.window - unit.run + 1
+    reach = unit.window - unit.run + 1
     margin = np.full(reach - 1, np.uint64(2 ** 64 - 1))
     # A run is an anchor if the largest minimum of the windows around it is its own hash.
     highest = ~_window_minima(np.concatenate([margin, ~_window_minima(runs, reach), margin]), reach)
@@ -128,11 +134,12 @@ def _recurring_anchors(docs: DataFrame, unit: Unit) -> np.ndarray:
         for batch in batches:
             for part in in_chunks(batch, "text", _CHUNK):
                 starts, units = unit.split(part.column("text"))
-                first, _, anchor = segments(unit, starts, units)
+                runs = _runs(unit, units)
+                first, _, anchor = segments(unit, starts, runs)
                 owner = part.column("doc_id").to_numpy()[np.searchsorted(starts, first, side="right") - 1]
                 yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(owner)], ["anchor", "doc_id"])
                 if unit.within_document:
-                    close = np.repeat(_close_repeats(unit, units), 2)
+                    close = np.repeat(_close_repeats(unit, runs), 2)
                     yield pa.RecordBatch.from_arrays([pa.array(close), pa.array(np.zeros_like(close))],
                                                      ["anchor", "doc_id"])
 
@@ -213,14 +220,15 @@ def _may_repeat_itself(content: bytes, n: int, window: int) -> bool:
 
 
 def _places(docs: DataFrame, unit: Unit) -> DataFrame:
-    """All segments with a recurring anchor, their digests, and the long runs that windows choose in them."""
+    """All segments with a recurring anchor, their digests, and the pairs of runs that windows choose in them."""
     bits = docs.sparkSession.sparkContext.broadcast(_recurring_anchors(docs, unit))
 
     def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in in_chunks(batch, "text", _CHUNK):
                 starts, units = unit.split(part.column("text"))
-                first, count, anchor = segments(unit, starts, units)
+                runs = _runs(unit, units)
+                first, count, anchor = segments(unit, starts, runs)
                 kept = _in_bits(bits.value, anchor)
                 first, count, anchor = first[kept], count[kept], anchor[kept]
                 row = np.searchsorted(starts, first, side="right") - 1
@@ -230,43 +238,44 @@ def _places(docs: DataFrame, unit: Unit) -> DataFrame:
                 digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), dtype=np.uint64, count=len(contents))
                 alone = [unit.within_document and _may_repeat_itself(c, n, unit.window)
                          for c, n in zip(contents, count.tolist())]
-                # Equal windows also choose the same long run.
+                # Equal windows also choose the same pair of neighbouring runs.
                 window = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
                 owner = np.repeat(np.arange(len(count)), count)
                 if len(window):
-                    chosen = _window_minima(_run_hashes(units, unit.long_run), unit.window - unit.long_run + 1)[window]
-                    # Neighbouring segments share runs, too, but never an anchor.
+                    pairs = mix(runs[:-unit.run] * np.uint64(0x9E3779B97F4A7C15) + runs[unit.run:])
+                    chosen = _window_minima(pairs, unit.window - 2 * unit.run + 1)[window]
+                    # Neighbouring segments share pairs, too, but never an anchor.
                     chosen = mix(chosen * np.uint64(0x9E3779B97F4A7C15) + anchor[owner].view(np.uint64))
                     fresh = np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (owner[1:] != owner[:-1])])
                     chosen, owner = chosen[fresh], owner[fresh]
                 else:
                     chosen = np.zeros(0, dtype=np.uint64)
-                runs = pa.ListArray.from_arrays(
+                pairs = pa.ListArray.from_arrays(
                     pa.array(np.searchsorted(owner, np.arange(len(count) + 1)).astype(np.int32)), pa.array(chosen.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor), pa.array(digests.view(np.int64)), pa.array(part.column("doc_id").to_numpy()[row]),
-                     pa.array(first - starts[row]), pa.array(count.astype(np.int32)), pa.array(alone, pa.bool_()), runs],
-                    ["anchor", "digest", "doc_id", "first", "n", "alone", "runs"])
+                     pa.array(first - starts[row]), pa.array(count.astype(np.int32)), pa.array(alone, pa.bool_()), pairs],
+                    ["anchor", "digest", "doc_id", "first", "n", "alone", "pairs"])
 
-    return materialize(docs.mapInArrow(recurring, f"{_PLACE}, alone boolean, runs array<long>"), "passage-places")
+    return materialize(docs.mapInArrow(recurring, f"{_PLACE}, alone boolean, pairs array<long>"), "passage-places")
 
 
 def _contents_to_compare(docs: DataFrame, owners: DataFrame, unit: Unit) -> DataFrame:
     """The units of those contents that may share a window with another one, or hold one twice."""
-    # A long run counts once for each content.
-    runs = owners.select("anchor", "digest", F.explode(F.array_distinct("runs")).alias("run"))
+    # A pair counts once for each content.
+    pairs = owners.select(F.explode(F.array_distinct("pairs")).alias("pair"))
     bits = docs.sparkSession.sparkContext.broadcast(
-        _bitmap(runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "run"))
+        _bitmap(pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "pair"))
 
     def comparable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = batch.column("runs")
-            known = np.concatenate([[0], np.cumsum(_in_bits(bits.value, runs.flatten().to_numpy()))])
-            ends = np.concatenate([[0], np.cumsum(runs.value_lengths().to_numpy())])
+            pairs = batch.column("pairs")
+            known = np.concatenate([[0], np.cumsum(_in_bits(bits.value, pairs.flatten().to_numpy()))])
+            ends = np.concatenate([[0], np.cumsum(pairs.value_lengths().to_numpy())])
             kept = (known[ends[1:]] > known[ends[:-1]]) | batch.column("alone").to_numpy(zero_copy_only=False)
             yield batch.filter(pa.array(kept)).select(["anchor", "digest", "doc_id", "first", "n"])
 
-    wanted = owners.select("anchor", "digest", "doc_id", "first", "n", "alone", "runs").mapInArrow(comparable, _PLACE) \
+    wanted = owners.select("anchor", "digest", "doc_id", "first", "n", "alone", "pairs").mapInArrow(comparable, _PLACE) \
         .groupBy(F.col("doc_id").alias("owner")).agg(F.collect_list(F.struct("anchor", "digest", "first", "n")).alias("wanted"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -329,14 +338,14 @@ def repeated_spans(docs: DataFrame, unit: Unit) -> DataFrame:
     place = F.min(F.struct("doc_id", "first")).alias("place")
     owners = materialize(found.groupBy("anchor", "digest").agg(
         place, F.count(F.lit(1)).alias("copies"), F.max("n").alias("n"), F.max("alone").alias("alone"),
-        F.first("runs").alias("runs")).select("anchor", "digest", "place.*", "copies", "n", "alone", "runs"), "passage-owners")
+        F.first("pairs").alias("pairs")).select("anchor", "digest", "place.*", "copies", "n", "alone", "pairs"), "passage-owners")
     marked = _marked(_contents_to_compare(docs, owners, unit), unit)
 
     def spans(first, marks):
         # A run of windows covers its units up to the end of its last window.
         return F.transform(marks, lambda m, k: first + m + F.when(k % 2 == 1, unit.window - 1).otherwise(0))
 
-    found = found.drop("alone", "runs")
+    found = found.drop("alone", "pairs")
     owner = owners.filter("copies > 1").select(
         "anchor", "digest", F.col("doc_id").alias("owner"), F.col("first").alias("owner_first"))
     later = found.join(owner, ["anchor", "digest"]).filter(
