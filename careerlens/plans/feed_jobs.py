@@ -141,7 +141,10 @@ def feed_rejects_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_crawls(pages: DataFrame, store: PostingStore) -> DataFrame:
     """Load one crawl after the other, by start, into ``store``; return the rows with their crawl."""
-    inserted = []
+    spark, folder, inserted = pages.sparkSession, new_run_dir(pages.sparkSession, "crawl-pages"), []
+    # Each load then reads the pages of its own crawl only.
+    pages.write.partitionBy("crawl_id").parquet(folder)
+    pages = spark.read.schema(pages.schema).parquet(folder).select(pages.columns)
     for crawl in feed.crawl_starts(pages).orderBy("crawl_start", "crawl_id").collect():  # one row a crawl
         rows = ingest_pages(pages.filter(F.col("crawl_id") == crawl["crawl_id"]), store)
         log.info("crawl %s inserted %d postings", crawl["crawl_id"], rows.count())
