@@ -251,13 +251,14 @@ def _places(docs: DataFrame, unit: Unit) -> DataFrame:
                 else:
                     chosen = np.zeros(0, dtype=np.uint64)
                 pairs = pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(owner, np.arange(len(count) + 1)).astype(np.int32)), pa.array(chosen.view(np.int64)))
+                    pa.array(np.searchsorted(owner, np.arange(len(count) + 1)).astype(np.int32)),
+                    pa.array((chosen >> np.uint64(32)).astype(np.uint32).view(np.int32)))  # a bitmap needs no more
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor), pa.array(digests.view(np.int64)), pa.array(part.column("doc_id").to_numpy()[row]),
                      pa.array(first - starts[row]), pa.array(count.astype(np.int32)), pa.array(alone, pa.bool_()), pairs],
                     ["anchor", "digest", "doc_id", "first", "n", "alone", "pairs"])
 
-    return materialize(docs.mapInArrow(recurring, f"{_PLACE}, alone boolean, pairs array<long>"), "passage-places")
+    return materialize(docs.mapInArrow(recurring, f"{_PLACE}, alone boolean, pairs array<int>"), "passage-places")
 
 
 def _contents_to_compare(docs: DataFrame, owners: DataFrame, unit: Unit) -> DataFrame:
