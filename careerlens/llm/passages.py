@@ -276,8 +276,15 @@ def _contents_to_compare(docs: DataFrame, owners: DataFrame, unit: Unit) -> Data
             kept = (known[ends[1:]] > known[ends[:-1]]) | batch.column("alone").to_numpy(zero_copy_only=False)
             yield batch.filter(pa.array(kept)).select(["anchor", "digest", "doc_id", "first", "n"])
 
-    wanted = owners.select("anchor", "digest", "doc_id", "first", "n", "alone", "pairs").mapInArrow(comparable, _PLACE) \
-        .groupBy(F.col("doc_id").alias("owner")).agg(F.collect_list(F.struct("anchor", "digest", "first", "n")).alias("wanted"))
+    places = materialize(owners.select("anchor", "digest", "doc_id", "first", "n", "alone", "pairs")
+                         .mapInArrow(comparable, _PLACE), "places-to-compare")
+    wanted = places.groupBy(F.col("doc_id").alias("owner")).agg(
+        F.collect_list(F.struct("anchor", "digest", "first", "n")).alias("wanted"))
+    ids = docs.sparkSession.sparkContext.broadcast(_bitmap(places, "doc_id"))
+
+    def concerned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_in_bits(ids.value, batch.column("doc_id").to_numpy())))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -296,7 +303,9 @@ def _contents_to_compare(docs: DataFrame, owners: DataFrame, unit: Unit) -> Data
                     [("anchor", pa.int64()), ("digest", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int64()),
                      ("n", pa.int32()), ("content", pa.binary())]))
 
-    return materialize(docs.join(wanted, F.col("doc_id") == F.col("owner")).select("doc_id", "text", "wanted")
+    # Most texts hold nothing to compare and need not move.
+    own = docs.select("doc_id", "text").mapInArrow(concerned, "doc_id long, text string")
+    return materialize(own.join(wanted, F.col("doc_id") == F.col("owner")).select("doc_id", "text", "wanted")
                        .mapInArrow(cut_out, f"{_PLACE}, content binary"), "passage-contents")
 
 
