@@ -258,7 +258,9 @@ def _places(docs: DataFrame, unit: Unit) -> DataFrame:
                      pa.array(first - starts[row]), pa.array(count.astype(np.int32)), pa.array(alone, pa.bool_()), pairs],
                     ["anchor", "digest", "doc_id", "first", "n", "alone", "pairs"])
 
-    return materialize(docs.mapInArrow(recurring, f"{_PLACE}, alone boolean, pairs array<int>"), "passage-places")
+    found = materialize(docs.mapInArrow(recurring, f"{_PLACE}, alone boolean, pairs array<int>"), "passage-places")
+    bits.destroy()  # every executor holds a copy
+    return found
 
 
 def _contents_to_compare(docs: DataFrame, owners: DataFrame, unit: Unit) -> DataFrame:
@@ -278,6 +280,7 @@ def _contents_to_compare(docs: DataFrame, owners: DataFrame, unit: Unit) -> Data
 
     places = materialize(owners.select("anchor", "digest", "doc_id", "first", "n", "alone", "pairs")
                          .mapInArrow(comparable, _PLACE), "places-to-compare")
+    bits.destroy()
     wanted = places.groupBy(F.col("doc_id").alias("owner")).agg(
         F.collect_list(F.struct("anchor", "digest", "first", "n")).alias("wanted"))
     ids = docs.sparkSession.sparkContext.broadcast(_bitmap(places, "doc_id"))
@@ -305,8 +308,10 @@ def _contents_to_compare(docs: DataFrame, owners: DataFrame, unit: Unit) -> Data
 
     # Most texts hold nothing to compare and need not move.
     own = docs.select("doc_id", "text").mapInArrow(concerned, "doc_id long, text string")
-    return materialize(own.join(wanted, F.col("doc_id") == F.col("owner")).select("doc_id", "text", "wanted")
-                       .mapInArrow(cut_out, f"{_PLACE}, content binary"), "passage-contents")
+    contents = materialize(own.join(wanted, F.col("doc_id") == F.col("owner")).select("doc_id", "text", "wanted")
+                           .mapInArrow(cut_out, f"{_PLACE}, content binary"), "passage-contents")
+    ids.destroy()
+    return contents
 
 
 def _marked(contents: DataFrame, unit: Unit) -> DataFrame:
