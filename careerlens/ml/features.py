@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from careerlens.operators.joins import materialize
 
 VOCAB_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -34,19 +35,22 @@ def skill_vocabulary(resumes: DataFrame) -> DataFrame:
     """``(kind, term, term_index)``: distinct terms per kind, indexed in first-seen order.
 
     Résumés are read in ``resume_id`` order and elements in position order.  First sightings
-    come from a map-side-combined ``min`` per term; the dense indices from a global sort and
-    ``zipWithIndex``, so no single task ever holds a whole vocabulary.
+    come from a map-side-combined ``min`` per term.  They are sorted over all tasks and written with their
+    place; a term's index is its place in its part after the terms of the parts before it.
+    No task ever holds a whole vocabulary.
     """
     first = skill_terms(resumes).groupBy("kind", "term").agg(
         F.min(F.struct("resume_id", "pos")).alias("first"))
-    ordered = first.orderBy("kind", "first")
-    spark = resumes.sparkSession
-    indexed = spark.createDataFrame(
-        ordered.select("kind", "term").rdd.zipWithIndex().map(lambda p: (p[0][0], p[0][1], p[1])),
-        "kind string, term string, g long")
-    offsets = indexed.groupBy("kind").agg(F.min("g").alias("g0"))
-    return indexed.join(offsets, "kind").select(
-        "kind", "term", (F.col("g") - F.col("g0")).cast("int").alias("term_index"))
+    # The upper bits of the place are the sorted part, the lower 33 bits count its rows.
+    placed = materialize(first.orderBy("kind", "first").select(
+        "kind", "term", F.monotonically_increasing_id().alias("place")), "sorted-terms")
+    part = F.shiftright("place", 33).alias("part")
+    # One row for each kind and part.
+    parts = placed.groupBy("kind", part).agg(F.min("place").alias("low"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("kind").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("kind", "part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("low")).alias("shift"))
+    return placed.withColumn("part", part).join(starts, ["kind", "part"]).select(
+        "kind", "term", (F.col("place") + F.col("shift")).cast("int").alias("term_index"))
 
 
 def _indices(resumes: DataFrame, terms: DataFrame, vocab: DataFrame, kind: str) -> DataFrame:

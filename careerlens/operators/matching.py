@@ -1,9 +1,9 @@
 """Candidate selection, the shared posting pool, and the text embeddings used for matching.
 
-Pooling works on distinct texts rather than rows: the word overlap between posting titles
-and target positions is found once per (distinct title, distinct position), then expanded to
-(posting, résumé) pairs by joining on the texts.  A title shared by many postings, or a
-common word such as ``Engineer``, is therefore handled once; hot words are salted.
+Word overlap is found between distinct texts, not rows.  Texts meet at every word they share, but a
+pair is kept at the first of these words only, so pairs need no grouping.  Pairs of rows follow by joining
+on the texts; counting them needs only the number of rows for each set of words.  All these joins
+split hot keys: a common word such as ``Engineer``, or a title that a third of the postings have.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careerlens.functions.text import hashed_bag_of_words, skills_text, split_words
-from careerlens.operators.joins import salted_join
+from careerlens.operators.joins import materialize, salted_join
 from careerlens.sources.tables import POSTING_FIELDS
 
 # Turns a text column into a column of vectors, all of one length.
@@ -29,44 +29,67 @@ def qualified_resumes(resumes: DataFrame, threshold: float = QUALIFYING_SCORE) -
     return resumes.filter(F.col("matched_score") > F.lit(float(threshold)))
 
 
-def _distinct_text_words(df: DataFrame, text: str, alias: str) -> DataFrame:
+def _distinct_texts(df: DataFrame, text: str, alias: str) -> DataFrame:
+    """``(alias, words)`` of every distinct text, with its distinct words.
+
+    Words come from splitting at single spaces, case-sensitive, empty words included.
+    """
     texts = df.select(F.col(text).alias(alias)).filter(F.col(alias).isNotNull()).distinct()
-    return texts.select(alias, F.explode(F.array_distinct(split_words(F.col(alias)))).alias("word"))
+    return texts.select(alias, F.array_distinct(split_words(F.col(alias))).alias("words"))
 
 
-def overlapping_texts(postings: DataFrame, qualified: DataFrame) -> DataFrame:
-    """``(title, position, shared_words)`` for every distinct title and position sharing a word.
+def _sharing_a_word(left: DataFrame, right: DataFrame, spread_by: Column) -> DataFrame:
+    """Each row of ``left`` with each row of ``right`` once if their ``words`` meet, and ``shared_words``."""
+    left = left.withColumn("word", F.explode("words"))
+    right = right.withColumnRenamed("words", "other_words").withColumn("word", F.explode("other_words"))
+    met = salted_join(left, right, "word", spread_by).withColumn(
+        "shared_words", F.array_sort(F.array_intersect("words", "other_words")))
+    return met.filter(F.col("word") == F.col("shared_words")[0]).drop("word", "words", "other_words")
 
-    Words come from splitting at single spaces, case-sensitive, empty words included.
-    """
-    title_words = _distinct_text_words(postings, "title", "title")
-    position_words = _distinct_text_words(qualified, "job_position_name", "position")
-    joined = salted_join(title_words, position_words, "word", spread_by=F.col("title"))
-    return joined.groupBy("title", "position").agg(F.sort_array(F.collect_list("word")).alias("shared_words"))
+
+def overlapping_texts(postings: DataFrame, qualified: DataFrame) -> DataFrame:
+    """``(title, position, shared_words)`` for every distinct title and position sharing a word."""
+    return _sharing_a_word(_distinct_texts(postings, "title", "title"),
+                           _distinct_texts(qualified, "job_position_name", "position"), F.col("title"))
 
 
 def title_overlap_pairs(postings: DataFrame, qualified: DataFrame) -> DataFrame:
     """``(id, resume_id, shared_words)`` for each posting and résumé whose texts share a word."""
     texts = overlapping_texts(postings, qualified)
-    by_title = postings.select("id", "title").join(texts, "title")
+    by_title = salted_join(postings.select("id", "title"), texts, "title", F.col("id"))
     by_position = qualified.select("resume_id", F.col("job_position_name").alias("position"))
-    return by_title.join(by_position, "position").select("id", "resume_id", "shared_words")
+    return salted_join(by_title, by_position, "position", F.col("id")).select("id", "resume_id", "shared_words")
+
+
+def _word_sets(texts: DataFrame, n: str) -> DataFrame:
+    """``(words, n)``: the number of rows for each set of words."""
+    return texts.groupBy(F.array_sort("words").alias("words")).agg(F.sum(n).alias(n))
 
 
 def overlap_pair_count(postings: DataFrame, qualified: DataFrame) -> DataFrame:
-    """One-row ``count`` of (posting, résumé) pairs sharing a word, without building the pairs."""
-    texts = overlapping_texts(postings, qualified).select("title", "position")
-    titles = postings.groupBy("title").agg(F.count(F.lit(1)).alias("n_postings"))
-    positions = qualified.groupBy(F.col("job_position_name").alias("position")).agg(
-        F.count(F.lit(1)).alias("n_resumes"))
-    weighted = texts.join(titles, "title").join(positions, "position")
-    return weighted.agg(F.coalesce(F.sum(F.col("n_postings") * F.col("n_resumes")), F.lit(0)).cast("long")
-                        .alias("overlapping_pairs"))
+    """One-row ``count`` of (posting, résumé) pairs sharing a word, without building the pairs.
+
+    Titles count by those of their words that occur in any position: titles that differ in a place
+    name or a number alone are one set.  Sets that meet are counted where they meet.
+    """
+    rows = F.count(F.lit(1))
+    positions = _word_sets(
+        qualified.groupBy("job_position_name").agg(rows.alias("n_resumes")).filter("job_position_name is not null")
+        .select(F.array_distinct(split_words(F.col("job_position_name"))).alias("words"), "n_resumes"), "n_resumes")
+    positions = materialize(positions, "position-words")
+    words = postings.groupBy("title").agg(rows.alias("n_postings")).select(
+        "title", "n_postings", F.explode(split_words(F.col("title"))).alias("word"))
+    known = words.join(positions.select(F.explode("words").alias("word")).distinct(), "word", "left_semi")
+    titles = materialize(_word_sets(known.groupBy("title").agg(
+        F.max("n_postings").alias("n_postings"), F.collect_set("word").alias("words")), "n_postings"), "title-words")
+    met = _sharing_a_word(titles, positions, F.col("words"))
+    return met.agg(F.coalesce(F.sum(F.col("n_postings") * F.col("n_resumes")), F.lit(0)).cast("long")
+                   .alias("overlapping_pairs"))
 
 
 def pooled_titles(postings: DataFrame, qualified: DataFrame) -> DataFrame:
     """Distinct titles that share a word with at least one qualifying position."""
-    title_words = _distinct_text_words(postings, "title", "title")
+    title_words = _distinct_texts(postings, "title", "title").select("title", F.explode("words").alias("word"))
     position_words = qualified.select(
         F.explode(split_words(F.col("job_position_name"))).alias("word")).distinct()
     return title_words.join(position_words, "word", "left_semi").select("title").distinct()

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from careerlens.operators import matching as ops
+from careerlens.operators.joins import salted_join
 from careerlens.operators.scoring import local_top_k, nearest_neighbors, ordered_pool, pair_scores, round_half_away, top_k_matches
 from careerlens.plans import matching_jobs as jobs
 from careerlens.plans import matching_sql as sql
@@ -64,6 +67,36 @@ def test_double_spaces_pair_on_the_empty_word(spark):
     assert [(r.id, r.shared_words) for r in pairs] == [(7, [""])]
 
 
+def test_one_title_on_a_third_of_the_postings_is_split(spark, monkeypatch):
+    postings = spark.range(30_000).select("id", F.when(F.col("id") % 3 == 0, "Data Engineer").otherwise(
+        F.concat(F.lit("Nurse "), F.col("id"))).alias("title"))
+    resumes = spark.createDataFrame([(1, "Engineer Data"), (2, "Data"), (3, "Cook")],
+                                    "resume_id long, job_position_name string")
+    texts = ops.overlapping_texts(postings, resumes)
+    assert texts.count() == 2
+    monkeypatch.setattr(ops, "salted_join", partial(salted_join, hot_rows=5_000))
+    # All rows of the title would read as one group of 10,000 if its join were not split.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = ops.title_overlap_pairs(postings, resumes)
+        sizes = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(sizes) == 20_000 and max(sizes) < 10_000
+    assert ops.overlap_pair_count(postings, resumes).first()[0] == 20_000
+
+
+def test_pair_count_joins_sets_of_words_not_texts(spark):
+    postings = spark.range(5_000).select("id", F.concat(F.lit("Data Engineer "), F.col("id")).alias("title"))
+    resumes = spark.range(4_000).select(F.col("id").alias("resume_id"), F.lit("Engineer Data").alias("job_position_name"))
+    assert ops.overlap_pair_count(postings, resumes).first()[0] == 20_000_000
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "Cook")], "id long, title string")
+    assert ops.overlap_pair_count(odd, resumes).first()[0] == 0
+    assert ops.overlap_pair_count(odd.limit(0), resumes).first()[0] == 0
+
+
 def test_weighted_cosine_ranks(spark):
     cands = spark.createDataFrame(
         [(1, [1.0, 0.0], [0.0, 1.0], [1.0, 0.0])],
