@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from careerlens.functions.encoders import token_encoder
 from careerlens.functions.text import hashed_bag_of_words
 from careerlens.operators import matching as ops
+from careerlens.operators.embedding_cache import EmbeddingCache, model_digest
 from careerlens.operators.pruned_search import pruned_top_k
 from careerlens.operators.scoring import nearest_neighbors, pair_scores, top_k_matches
 from careerlens.sources.tables import POSTING_FIELDS, read_table
@@ -89,19 +90,29 @@ def pair_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_postings(postings: DataFrame, resumes: DataFrame, k: int = TOP_K,
-                       distinct_rows: bool = False, encoder: ops.Encoder = hashed_bag_of_words) -> DataFrame:
+                       distinct_rows: bool = False, encoder: ops.Encoder = hashed_bag_of_words,
+                       cache: EmbeddingCache | None = None) -> DataFrame:
     """The ``k`` best pooled postings per qualifying candidate, by the vectors of ``encoder``.
 
     With ``distinct_rows`` the pool is distinct over all ten fields and ties break on every
-    field after the id; otherwise postings are keyed by id.
+    field after the id; otherwise postings are keyed by id.  With a ``cache``, only texts that it lacks
+    are encoded.
     """
     qualified = ops.qualified_resumes(resumes)
     if distinct_rows:
         postings = ops.distinct_postings(postings)
     pool = ops.relevant_postings(postings, qualified)
     tie_fields = tuple(POSTING_FIELDS[1:]) if distinct_rows else ()
-    pool = pool.withColumn("description_vec", encoder(F.col("description")))
-    best = top_k_matches(candidate_vectors(resumes, encoder), pool, k=k, tie_fields=tie_fields)
+    if cache is None:
+        pool = pool.withColumn("description_vec", encoder(F.col("description")))
+        candidates = candidate_vectors(resumes, encoder)
+    else:
+        pool = cache.embed(pool, {"description_vec": "description"}, encoder, "id")
+        columns = {"objective_vec": "career_objective", "skills_vec": "skills_text",
+                   "responsibilities_vec": "responsibilities_1"}
+        candidates = cache.embed(ops.prepare_candidates(qualified), columns, encoder, "candidate_id") \
+            .select("candidate_id", *columns)
+    best = top_k_matches(candidates, pool, k=k, tie_fields=tie_fields)
     return recommendation_rows(best)
 
 
@@ -123,11 +134,17 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_recommendations(recommend_postings(postings, resumes), new_run_dir(spark, "recommend"))
 
 
-def recommend_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As :func:`recommend`, with texts embedded by the word vectors of the ``token_vectors`` table."""
+def recommend_with_model(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
+    """As :func:`recommend`, with texts embedded by the word vectors of the ``token_vectors`` table.
+
+    With a ``cache_dir`` that lasts, a later run with the same word vectors encodes only new texts.
+    """
     postings, resumes = _inputs(spark, data_dir)
-    recs = recommend_postings(postings, resumes, encoder=token_encoder(read_table(spark, data_dir, "token_vectors")))
-    return publish_recommendations(recs, new_run_dir(spark, "recommend-with-model"))
+    vectors = read_table(spark, data_dir, "token_vectors")
+    run_dir = new_run_dir(spark, "recommend-with-model")
+    cache = EmbeddingCache(spark, cache_dir or f"{run_dir}/embeddings", model_digest(vectors))
+    return publish_recommendations(
+        recommend_postings(postings, resumes, encoder=token_encoder(vectors), cache=cache), run_dir)
 
 
 def cap_postings(postings: DataFrame, n: int = POSTING_CAP) -> DataFrame:
