@@ -47,10 +47,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind; the number of characters follows the new text."""
-    clean = find_personal_data(docs).withColumn("text", redact(F.col("text"), F.col("pii_spans")))
+    # The document travels as one column, so that none of its names can clash or be misread.
+    found = find_personal_data(docs.select("text", F.struct("*").alias("doc")))
+    clean = found.select("doc", redact(F.col("text"), F.col("pii_spans")).alias("text"))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(docs.columns)
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return clean.select(*[changed.get(name, F.col("doc").getField(name)).alias(name) for name in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
