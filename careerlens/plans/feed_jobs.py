@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 FEED_ORDER = ["crawl_start", "crawl_id", "location_order", "page", "position"]
 STAGED_ORDER = ["staged_at", "batch_id", "position"]
+# Each compaction writes the whole store, so it waits for a month of daily loads.
+COMPACT_AFTER = 30
 
 STAGED_SCHEMA = T.StructType(
     [T.StructField("crawl_id", T.LongType()), T.StructField("location_order", T.IntegerType()),
@@ -139,13 +141,18 @@ def feed_rejects_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.id_verdicts_by_run(read_table(spark, data_dir, "feed_history"))
 
 
-def ingest_crawls(pages: DataFrame, store: PostingStore) -> DataFrame:
-    """Load one crawl after the other, by start, into ``store``; return the rows with their crawl."""
+def ingest_crawls(pages: DataFrame, store: PostingStore, compact_after: int = COMPACT_AFTER) -> DataFrame:
+    """Load one crawl after the other, by start, into ``store``; return the rows with their crawl.
+
+    The store is compacted whenever ``compact_after`` loads have gathered.
+    """
     spark, folder, inserted = pages.sparkSession, new_run_dir(pages.sparkSession, "crawl-pages"), []
     # Each load then reads the pages of its own crawl only.
     pages.write.partitionBy("crawl_id").parquet(folder)
     pages = spark.read.schema(pages.schema).parquet(folder).select(pages.columns)
     for crawl in feed.crawl_starts(pages).orderBy("crawl_start", "crawl_id").collect():  # one row a crawl
+        if store.open_batches() >= compact_after:
+            store.compact()
         rows = ingest_pages(pages.filter(F.col("crawl_id") == crawl["crawl_id"]), store)
         log.info("crawl %s inserted %d postings", crawl["crawl_id"], rows.count())
         inserted.append(rows.select(*POSTING_FIELDS, F.lit(crawl["crawl_id"]).cast("long").alias("crawl_id")))
