@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from careerlens.operators import lifetimes
 from careerlens.operators.ingest import PostingStore, content_versions, first_sightings
 from careerlens.plans.matching_jobs import publish_recommendations, recommend_postings
 from careerlens.plans.posting_jobs import DEFAULT_AS_OF, publish_regional_report
@@ -73,12 +75,16 @@ def store_for(spark: SparkSession, data_dir: str, run_dir: str) -> PostingStore:
     return PostingStore(spark, table_path(data_dir, "postings"), f"{run_dir}/postings_log")
 
 
-def ingest_pages(pages: DataFrame, store: PostingStore) -> DataFrame:
-    """Insert every usable id of the feed that is not stored yet; return the inserted rows."""
+def ingest_pages(pages: DataFrame, store: PostingStore, **tags: Column) -> DataFrame:
+    """Insert every usable id of the feed that is not stored yet; return the inserted rows.
+
+    ``tags`` are further columns to write along, such as the crawl.
+    """
     elements = feed.job_elements(pages)
     verdicts = elements.groupBy("id_reason").agg(F.count(F.lit(1)).alias("n")).collect()
     log.info("feed elements by id verdict: %s", {r["id_reason"]: r["n"] for r in verdicts})
-    return store.insert_new(unique_feed_postings(pages, elements).select(*POSTING_FIELDS))
+    return store.insert_new(unique_feed_postings(pages, elements).select(
+        *POSTING_FIELDS, *[value.alias(name) for name, value in tags.items()]))
 
 
 def ingest_postings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -141,21 +147,28 @@ def feed_rejects_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.id_verdicts_by_run(read_table(spark, data_dir, "feed_history"))
 
 
+def crawls_in_order(pages: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """The id and the pages of each crawl, by start."""
+    spark, folder = pages.sparkSession, new_run_dir(pages.sparkSession, "crawl-pages")
+    # Whoever works on one crawl then reads its pages only.
+    pages.write.partitionBy("crawl_id").parquet(folder)
+    pages = spark.read.schema(pages.schema).parquet(folder).select(pages.columns)
+    for crawl in feed.crawl_starts(pages).orderBy("crawl_start", "crawl_id").collect():  # one row a crawl
+        yield crawl["crawl_id"], pages.filter(F.col("crawl_id") == crawl["crawl_id"])
+
+
 def ingest_crawls(pages: DataFrame, store: PostingStore, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Load one crawl after the other, by start, into ``store``; return the rows with their crawl.
 
     The store is compacted whenever ``compact_after`` loads have gathered.
     """
-    spark, folder, inserted = pages.sparkSession, new_run_dir(pages.sparkSession, "crawl-pages"), []
-    # Each load then reads the pages of its own crawl only.
-    pages.write.partitionBy("crawl_id").parquet(folder)
-    pages = spark.read.schema(pages.schema).parquet(folder).select(pages.columns)
-    for crawl in feed.crawl_starts(pages).orderBy("crawl_start", "crawl_id").collect():  # one row a crawl
+    inserted = []
+    for crawl_id, own in crawls_in_order(pages):
         if store.open_batches() >= compact_after:
             store.compact()
-        rows = ingest_pages(pages.filter(F.col("crawl_id") == crawl["crawl_id"]), store)
-        log.info("crawl %s inserted %d postings", crawl["crawl_id"], rows.count())
-        inserted.append(rows.select(*POSTING_FIELDS, F.lit(crawl["crawl_id"]).cast("long").alias("crawl_id")))
+        rows = ingest_pages(own, store)
+        log.info("crawl %s inserted %d postings", crawl_id, rows.count())
+        inserted.append(rows.select(*POSTING_FIELDS, F.lit(crawl_id).cast("long").alias("crawl_id")))
     if not inserted:
         return store.appended().withColumn("crawl_id", F.lit(None).cast("long")).limit(0)
     return reduce(DataFrame.unionByName, inserted)
@@ -171,3 +184,8 @@ def posting_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each posting changed from crawl to crawl: one row for each run of unchanged content."""
     pages = read_table(spark, data_dir, "feed_history")
     return content_versions(feed.job_elements(pages))
+
+
+def posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each posting was first and last on offer, and when it closed, over all crawls."""
+    return lifetimes.posting_lifetimes(read_table(spark, data_dir, "feed_history"))

@@ -9,8 +9,10 @@ from careerlens.functions.encoders import token_encoder
 from careerlens.functions.text import hashed_bag_of_words
 from careerlens.operators import matching as ops
 from careerlens.operators.embedding_cache import EmbeddingCache, model_digest
+from careerlens.operators.joins import materialize
 from careerlens.operators.pruned_search import pruned_top_k
 from careerlens.operators.scoring import nearest_neighbors, pair_scores, top_k_matches
+from careerlens.sources.files import read_postings_json, read_resumes_json
 from careerlens.sources.tables import POSTING_FIELDS, read_table
 from careerlens.workspace import new_run_dir
 
@@ -134,6 +136,21 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_recommendations(recommend_postings(postings, resumes), new_run_dir(spark, "recommend"))
 
 
+def recommend_from_files(spark: SparkSession, postings_json: str, resumes_json: str, lines: bool = False) -> DataFrame:
+    """As :func:`recommend`, from JSON files of postings and résumés.
+
+    Résumé records carry no id, so they are numbered; the numbered records are written beside the
+    recommendations, as ``resumes``.
+    """
+    run_dir = new_run_dir(spark, "recommend-files")
+    # Written once, so that every later step sees the same numbers, and parses no text again.
+    read_resumes_json(spark, resumes_json, lines=lines).withColumn(
+        "resume_id", F.monotonically_increasing_id()).write.parquet(f"{run_dir}/resumes")
+    postings = materialize(read_postings_json(spark, postings_json, lines), "postings")
+    resumes = spark.read.parquet(f"{run_dir}/resumes")
+    return publish_recommendations(recommend_postings(postings, resumes), run_dir)
+
+
 def recommend_with_model(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
     """As :func:`recommend`, with texts embedded by the word vectors of the ``token_vectors`` table.
 

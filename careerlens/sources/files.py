@@ -8,15 +8,15 @@ task; many files read in parallel.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from careerlens.sources.csv_exports import nulls_for_missing
+from careerlens.sources.tables import POSTING_FIELDS
 
-POSTINGS_JSON_SCHEMA = T.StructType(
-    [T.StructField("id", T.LongType())]
-    + [T.StructField(f, T.StringType()) for f in
-       ["title", "company", "location", "date", "url", "description", "salary", "source", "type"]]
-)
+# The fields of a résumé record that matching reads.
+MATCHING_FIELDS = ("career_objective string, skills array<string>, job_position_name string, "
+                   "responsibilities_1 string, matched_score double")
 
 
 def unique_headers(names: list[str]) -> list[str]:
@@ -56,15 +56,21 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
     return nulls_for_missing(raw.toDF(*names[: len(raw.columns)]))
 
 
-def read_postings_json(spark: SparkSession, path: str) -> DataFrame:
-    """Postings stored as one JSON array (or JSON lines) per file, with the ten-field schema."""
-    return spark.read.schema(POSTINGS_JSON_SCHEMA).option("multiLine", True).json(path)
+def read_postings_json(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
+    """The ten posting fields of files that hold one JSON array each, or one record a line.
+
+    Ids may be numbers or digit strings within 64 bits; others become null.
+    """
+    fields = ", ".join(f"{field} string" for field in POSTING_FIELDS)
+    raw = spark.read.schema(fields).option("multiLine", not lines).json(path)
+    number = F.when(F.col("id").rlike(r"^-?[0-9]+\z"), F.col("id")).try_cast("long")
+    return raw.withColumn("id", number)
 
 
-def read_resumes_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Nested résumé records stored as JSON arrays; pass ``schema`` in production runs."""
-    reader = spark.read.option("multiLine", True)
-    return (reader.schema(schema) if schema is not None else reader).json(path)
+def read_resumes_json(spark: SparkSession, path: str, schema: T.StructType | str = MATCHING_FIELDS,
+                      lines: bool = False) -> DataFrame:
+    """The fields of ``schema`` from nested résumé records, stored like postings."""
+    return spark.read.schema(schema).option("multiLine", not lines).json(path)
 
 
 def write_json_records(df: DataFrame, path: str) -> None:

@@ -140,3 +140,24 @@ def test_saved_model_scores_new_resumes(spark, sf001):
     for r in rows + known:
         scores.setdefault((tuple(sorted({s for s in r.skills or [] if s is not None})), r.skills_required), set()).add(r.predicted_score)
     assert all(len(own) == 1 and None not in own for own in scores.values())
+
+
+def test_posting_lifetimes(spark, history):
+    data_dir, runs = history
+    pages = pd.read_parquet(table_path(data_dir, "feed_history"))
+    starts = pages.groupby("crawl_id")["fetched_at"].min().to_dict()
+    complete = [((starts[s["crawl_id"]], s["crawl_id"]), s["location"]) for s, _ in runs if s["stop_reason"] == "empty"]
+    shown: dict = {}
+    for _, found in runs:
+        for r in found:
+            if r["id"] is not None:
+                shown.setdefault(r["id"], {}).setdefault(r["location"], set()).add(r["order"][:2])
+    want = set()
+    for key, places in shown.items():
+        closed = [min((c for c, place in complete if place == location and c > max(crawls)), default=None)
+                  for location, crawls in places.items()]
+        every = set().union(*places.values())
+        want.add((key, min(every)[0], max(every)[0], len(places), None if None in closed else max(closed)[0]))
+    rows = [tuple(r) for r in feed_jobs.posting_lifetimes(spark, data_dir).collect()]
+    assert set(rows) == want and len(rows) == len(want)
+    assert any(r[4] is None for r in rows) and any(r[4] is not None for r in rows)

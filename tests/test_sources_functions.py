@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from careerlens.functions.encoders import embed_columns, model_encoder
 from careerlens.functions.vectors import cosine_similarity
+from careerlens.operators.ingest import POSTING_SCHEMA
 from careerlens.sources import csv_exports, files
 
 
@@ -28,12 +29,12 @@ def test_unique_headers():
 
 def test_json_round_trip_keeps_explicit_nulls(spark, tmp_path):
     rows = [(1, "t", None, "CA", "", None, None, None, None, None)]
-    df = spark.createDataFrame(rows, files.POSTINGS_JSON_SCHEMA)
+    df = spark.createDataFrame(rows, POSTING_SCHEMA)
     out = str(tmp_path / "postings")
     files.write_json_records(df, out)
     text = "".join(p.read_text() for p in (tmp_path / "postings").glob("*.json"))
     assert '"company":null' in text
-    assert [tuple(r) for r in files.read_postings_json(spark, out).collect()] == rows
+    assert [tuple(r) for r in files.read_postings_json(spark, out, lines=True).collect()] == rows
 
 
 def test_column_cleaning_and_numbers(spark):
