@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careerlens.llm.samples import hashed_sample
 from careerlens.llm.tokens import in_chunks, text_bytes
 from careerlens.workspace import new_run_dir
 
@@ -208,8 +209,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_RO
     features = spark.read.parquet(folder)
 
     known = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("double"))
-    sample = (features.join(known, "doc_id").filter(~held_out(F.col("doc_id")))
-              .orderBy(F.xxhash64("doc_id"), *FEATURES).limit(train_rows).select(*FEATURES, "quality").toPandas())
+    labelled = features.join(known, "doc_id").filter(~held_out(F.col("doc_id")))
+    sample = hashed_sample(labelled, labelled.count(), train_rows, FEATURES).select(*FEATURES, "quality").toPandas()
     model = fit_additive_model(sample[FEATURES].to_numpy(np.float32), sample["quality"].to_numpy(np.float64))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careerlens.llm.samples import hashed_sample
 from careerlens.llm.tokens import in_chunks, share_tokenizer, worker_encoder
 
 # The dictionary is fitted on this many documents of at most SAMPLE_IDS ids, for it serves short
@@ -80,8 +81,8 @@ def train_dictionary(docs: DataFrame, shared, end_id: int) -> bytes:
     import zstandard
 
     # No tokenizer here makes fewer than one id of sixteen bytes of ordinary text.
-    short = (docs.filter(F.octet_length("text") <= 16 * SAMPLE_IDS)
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS))
+    short = docs.filter(F.octet_length("text") <= 16 * SAMPLE_IDS)
+    short = hashed_sample(short, docs.count(), SAMPLE_DOCS, ["doc_id"])
     rows = (short.mapInArrow(_encoded(shared, end_id, None), _FRAMES)
             .filter(F.col("n_tokens") <= SAMPLE_IDS).select("frame").collect())
     try:

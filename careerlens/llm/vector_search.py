@@ -36,9 +36,8 @@ def scaled(vector: Column, scale: int) -> Column:
     return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double")))
 
 
-def _packed(vectors: DataFrame, rows: int) -> DataFrame:
-    """``vectors`` (vec_id, vector) in parts of about ``rows`` rows, each one row of arrays."""
-    parts = max(1, -(-vectors.count() // rows))
+def _packed(vectors: DataFrame, parts: int) -> DataFrame:
+    """``vectors`` (vec_id, vector) in ``parts`` parts, each one row of arrays; empty parts have no row."""
 
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
         width = max(map(len, frame["vector"]))
@@ -131,10 +130,12 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """
     spark, folder = vectors.sparkSession, new_run_dir(vectors.sparkSession, "vector-search")
     usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
-    _packed(vectors.filter(usable), SHARD_ROWS).write.parquet(f"{folder}/shards")
-    _packed(queries.filter(usable), QUERY_ROWS).write.parquet(f"{folder}/queries")
+    vectors, queries = vectors.filter(usable), queries.filter(usable)
+    # Rows of one id share a part, so with repeated ids some of the parts may stay empty.
+    count = -(-vectors.count() // SHARD_ROWS)
+    _packed(vectors, max(1, count)).write.parquet(f"{folder}/shards")
+    _packed(queries, max(1, -(-queries.count() // QUERY_ROWS))).write.parquet(f"{folder}/queries")
     shards, blocks = spark.read.parquet(f"{folder}/shards"), spark.read.parquet(f"{folder}/queries")
-    count = shards.count()
     if not count:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
