@@ -20,7 +20,7 @@ from careerlens.operators.embedding_cache import EmbeddingCache
 from careerlens.operators.ingest import PostingStore
 from careerlens.operators.matching import Encoder
 from careerlens.plans.feed_jobs import crawls_in_order, ingest_pages, store_for
-from careerlens.plans.matching_jobs import TOP_K, recommend_postings
+from careerlens.plans.matching_jobs import TOP_K, candidate_vectors, recommend_postings
 from careerlens.sources.tables import POSTING_FIELDS, read_table
 from careerlens.workspace import new_run_dir, path_exists, write_once
 
@@ -44,9 +44,11 @@ def alert_on_crawls(pages: DataFrame, resumes: DataFrame, store: PostingStore, f
     """
     spark = pages.sparkSession
     cache = EmbeddingCache(spark, f"{folder}/embeddings", model)
+    write_once(candidate_vectors(resumes, encoder), f"{folder}/candidates")
+    candidates = spark.read.parquet(f"{folder}/candidates")
 
     def ranked(postings: DataFrame, crawl_id: int | None) -> DataFrame:
-        return recommend_postings(postings, resumes, k, encoder=encoder, cache=cache).withColumn(
+        return recommend_postings(postings, resumes, k, encoder=encoder, cache=cache, candidates=candidates).withColumn(
             "crawl_id", F.lit(crawl_id).cast("long")).select(*ALERT_COLUMNS)
 
     current, alerts = f"{folder}/rankings/start", f"{folder}/alerts"

@@ -91,14 +91,22 @@ def pair_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_pool(postings, resumes)
 
 
+def cached_candidate_vectors(resumes: DataFrame, encoder: ops.Encoder, cache: EmbeddingCache) -> DataFrame:
+    """As :func:`candidate_vectors`, encoding only texts that ``cache`` lacks."""
+    columns = {"objective_vec": "career_objective", "skills_vec": "skills_text",
+               "responsibilities_vec": "responsibilities_1"}
+    return cache.embed(ops.prepare_candidates(ops.qualified_resumes(resumes)), columns, encoder, "candidate_id") \
+        .select("candidate_id", *columns)
+
+
 def recommend_postings(postings: DataFrame, resumes: DataFrame, k: int = TOP_K,
                        distinct_rows: bool = False, encoder: ops.Encoder = hashed_bag_of_words,
-                       cache: EmbeddingCache | None = None) -> DataFrame:
+                       cache: EmbeddingCache | None = None, candidates: DataFrame | None = None) -> DataFrame:
     """The ``k`` best pooled postings per qualifying candidate, by the vectors of ``encoder``.
 
     With ``distinct_rows`` the pool is distinct over all ten fields and ties break on every
     field after the id; otherwise postings are keyed by id.  With a ``cache``, only texts that it lacks
-    are encoded.
+    are encoded.  ``candidates`` may pass the candidates' vectors when they are already computed.
     """
     qualified = ops.qualified_resumes(resumes)
     if distinct_rows:
@@ -107,15 +115,12 @@ def recommend_postings(postings: DataFrame, resumes: DataFrame, k: int = TOP_K,
     tie_fields = tuple(POSTING_FIELDS[1:]) if distinct_rows else ()
     if cache is None:
         pool = pool.withColumn("description_vec", encoder(F.col("description")))
-        candidates = candidate_vectors(resumes, encoder)
     else:
         pool = cache.embed(pool, {"description_vec": "description"}, encoder, "id")
-        columns = {"objective_vec": "career_objective", "skills_vec": "skills_text",
-                   "responsibilities_vec": "responsibilities_1"}
-        candidates = cache.embed(ops.prepare_candidates(qualified), columns, encoder, "candidate_id") \
-            .select("candidate_id", *columns)
-    best = top_k_matches(candidates, pool, k=k, tie_fields=tie_fields)
-    return recommendation_rows(best)
+    if candidates is None:
+        candidates = candidate_vectors(resumes, encoder) if cache is None else \
+            cached_candidate_vectors(resumes, encoder, cache)
+    return recommendation_rows(top_k_matches(candidates, pool, k=k, tie_fields=tie_fields))
 
 
 def recommendation_rows(best: DataFrame) -> DataFrame:
