@@ -3,15 +3,12 @@
 The pool's unit description vectors are clustered with MLlib k-means.  For a candidate with
 query ``q = 0.4·ô + 0.4·ŝ`` and constant ``c = 0.2·cos(r, o)`` every posting ``d`` of a cluster
 with centre ``μ`` and radius ``ρ`` (largest distance of a member to ``μ``) scores at most
-``μ·q + ρ·|q| + c`` (Cauchy-Schwarz).  Each candidate is first scored exactly against its
-most promising clusters (by ``μ·q``) until they hold at least ``probe_factor × k`` postings,
-which sets a provisional k-th best score ``t``; then only the clusters whose bound reaches
-``t`` are scored.  Every skipped posting scores strictly below ``t``, so the result equals
-the exhaustive ranking while most pairs are never scored when clusters are tight.
+``μ·q + ρ·|q| + c`` (Cauchy-Schwarz).  Each task takes the clusters of its block from the most
+promising one on and compares a candidate only with those whose bound reaches its k-th best score so
+far.  Every skipped posting scores strictly below that, so the result equals the exhaustive ranking
+while most pairs are never compared when clusters are tight.
 
-Clusters are split into sub-blocks of at most ``block_rows`` postings, so a large cluster
-never becomes one task.  Centres, radii and sizes (``k_clusters × dim`` numbers, with
-``k_clusters ≈ sqrt(pool size)``) are the only data sent to every task.
+The clusters are fitted on at most ``FIT_ROWS`` postings; every posting is then assigned to one.
 """
 
 from __future__ import annotations
@@ -19,28 +16,18 @@ from __future__ import annotations
 import logging
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from careerlens.operators.joins import materialize
-from careerlens.operators.scoring import (
-    CANDIDATE_VECTORS,
-    DEFAULT_BLOCK_ROWS,
-    WEIGHTS,
-    _units,
-    final_top_k,
-    local_top_k,
-    ordered_pool,
-)
+from careerlens.operators.scoring import CANDIDATE_VECTORS, _assign_blocks, final_top_k, local_top_k, ordered_pool
 
 log = logging.getLogger(__name__)
 
-ROUTE_SCHEMA = T.StructType([T.StructField("candidate_id", T.LongType()), T.StructField("cluster", T.IntegerType())])
+FIT_ROWS = 100_000
+MOST_CLUSTERS = 256
 
 
 def _unit(vec: str):
@@ -49,106 +36,27 @@ def _unit(vec: str):
         F.transform(vec, lambda x: F.lit(0.0)))
 
 
-def _queries(c: pd.DataFrame, dim: int):
-    o = _units(c["objective_vec"], dim)
-    s = _units(c["skills_vec"], dim)
-    r = _units(c["responsibilities_vec"], dim)
-    w1, w2, w3 = WEIGHTS
-    q = w1 * o + w2 * s
-    const = w3 * np.einsum("ij,ij->i", r, o)
-    return q, const
-
-
-def _first_clusters(scores: np.ndarray, sizes: np.ndarray, need: int) -> np.ndarray:
-    order = np.argsort(-scores, kind="stable")
-    reach = np.searchsorted(np.cumsum(sizes[order]), need)
-    return order[: min(len(order), reach + 1)]
+def clustered_pool(ordered: DataFrame, seed: int = 0) -> DataFrame:
+    """``place``, ``description_vec`` and ``cluster`` of each posting of a pool that is not empty."""
+    vectors = ordered.select("place", "description_vec", array_to_vector(_unit("description_vec")).alias("_f"))
+    n_pool = ordered.count()
+    share = F.pmod(F.xxhash64("place", F.lit(seed)), F.lit(n_pool)) < FIT_ROWS
+    n_clusters = max(1, min(MOST_CLUSTERS, int(math.sqrt(n_pool))))
+    model = KMeans(k=n_clusters, seed=seed, maxIter=10, featuresCol="_f", predictionCol="cluster").fit(
+        vectors.filter(share))
+    return model.transform(vectors).drop("_f")
 
 
 def pruned_top_k(candidate_vecs: DataFrame, pool: DataFrame, k: int = 10, dim: int = 64, seed: int = 0,
-                 probe_factor: int = 4, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """The ``k`` best pooled postings per candidate, scoring only clusters that can matter."""
-    spark = pool.sparkSession
+                 block_rows: int | None = None) -> DataFrame:
+    """The ``k`` best pooled postings per candidate, comparing only with clusters that can matter."""
     fields = ["title", "company"]
     ordered = ordered_pool(pool, fields)
-    with_unit = ordered.select("place", "description_vec").withColumn("_u", _unit("description_vec"))
-    n_pool = with_unit.count()
-    if n_pool == 0:
-        return final_top_k(local_top_k(candidate_vecs.withColumn("g", F.lit(0)), with_unit.withColumn("g", F.lit(0)),
-                                       ["g"], k, dim), ordered, fields, k)
-    n_clusters = max(1, min(n_pool, int(math.sqrt(n_pool))))
-    kmeans = KMeans(k=n_clusters, seed=seed, maxIter=10, featuresCol="_f", predictionCol="cluster")
-    vectors = with_unit.withColumn("_f", array_to_vector("_u"))
-    model = kmeans.fit(vectors)
-    centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-    centers_df = spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(centers)],
-                                       "cluster int, center array<double>")
-    clustered = model.transform(vectors).drop("_f").withColumn("cluster", F.col("cluster").cast("int"))
-    distance = F.sqrt(F.aggregate(F.zip_with("_u", "center", lambda a, b: (a - b) * (a - b)),
-                                  F.lit(0.0), lambda acc, x: acc + x))
-    stats = clustered.join(F.broadcast(centers_df), "cluster").groupBy("cluster").agg(
-        F.max(distance).alias("radius"), F.count(F.lit(1)).alias("size")).collect()
-    radius = np.zeros(len(centers))
-    sizes = np.zeros(len(centers), dtype=np.int64)
-    for row in stats:
-        radius[row["cluster"]] = row["radius"]
-        sizes[row["cluster"]] = row["size"]
-    subs_df = spark.createDataFrame(
-        [(i, max(1, math.ceil(int(sz) / block_rows))) for i, sz in enumerate(sizes)], "cluster int, n_sub int")
-    pool_keyed = clustered.drop("_u").join(F.broadcast(subs_df), "cluster").withColumn(
-        "sub", F.pmod(F.xxhash64("place"), F.col("n_sub")).cast("int")).drop("n_sub")
-    need = probe_factor * k
-
-    def route_first(batches):
-        for c in batches:
-            if len(c) == 0:
-                continue
-            q, _ = _queries(c, dim)
-            ids, clusters = [], []
-            for cid, row in zip(c["candidate_id"].to_numpy(np.int64), q @ centers.T):
-                chosen = _first_clusters(row, sizes, need)
-                ids.extend([cid] * len(chosen))
-                clusters.extend(chosen.tolist())
-            yield pd.DataFrame({"candidate_id": np.asarray(ids, dtype=np.int64),
-                                "cluster": np.asarray(clusters, dtype=np.int32)})
-
-    def route_rest(batches):
-        for c in batches:
-            if len(c) == 0:
-                continue
-            q, const = _queries(c, dim)
-            qnorm = np.linalg.norm(q, axis=1)
-            scores = q @ centers.T
-            bounds = scores + radius[None, :] * qnorm[:, None] + const[:, None]
-            ids, clusters = [], []
-            for i, cid in enumerate(c["candidate_id"].to_numpy(np.int64)):
-                first = set(_first_clusters(scores[i], sizes, need).tolist())
-                t = c["_threshold"].iloc[i]
-                limit = -np.inf if pd.isna(t) else t - 1e-6
-                rest = [j for j in np.nonzero(bounds[i] >= limit)[0].tolist() if j not in first and sizes[j] > 0]
-                ids.extend([cid] * len(rest))
-                clusters.extend(rest)
-            yield pd.DataFrame({"candidate_id": np.asarray(ids, dtype=np.int64),
-                                "cluster": np.asarray(clusters, dtype=np.int32)})
-
-    cands = candidate_vecs.select(*CANDIDATE_VECTORS)
-
-    def score_routes(routes: DataFrame) -> DataFrame:
-        expanded = routes.join(F.broadcast(subs_df), "cluster").withColumn(
-            "sub", F.explode(F.sequence(F.lit(0), F.col("n_sub") - 1))).drop("n_sub")
-        keyed = expanded.join(cands, "candidate_id")
-        return local_top_k(keyed, pool_keyed, ["cluster", "sub"], k, dim)
-
-    sizes_df = spark.createDataFrame([(i, int(sz)) for i, sz in enumerate(sizes)], "cluster int, size long")
-    first_routes = materialize(cands.mapInPandas(route_first, ROUTE_SCHEMA), "routes")
-    first_pass = materialize(score_routes(first_routes), "first-pass")
-    provisional = final_top_k(first_pass, ordered, fields, k).groupBy("candidate_id").agg(
-        F.when(F.count(F.lit(1)) >= k, F.min("match_score")).alias("_threshold"))
-    with_threshold = cands.join(provisional, "candidate_id", "left")
-    rest_routes = materialize(with_threshold.mapInPandas(route_rest, ROUTE_SCHEMA), "routes")
-    scored = first_routes.unionByName(rest_routes).join(F.broadcast(sizes_df), "cluster").agg(
-        F.sum("size").alias("pairs"), F.countDistinct("candidate_id").alias("n")).first()
-    if scored["n"]:
-        log.info("pruned search scored %d of %d pairs", scored["pairs"], scored["n"] * n_pool)
-    second_pass = score_routes(rest_routes)
-    return final_top_k(first_pass.unionByName(second_pass), ordered, fields, k)
+    clustered = ordered.select("place", "description_vec", F.lit(0).alias("cluster")) if ordered.isEmpty() else \
+        materialize(clustered_pool(ordered, seed), "clusters")
+    cands = materialize(candidate_vecs.select(*CANDIDATE_VECTORS), "candidates")
+    left, right = _assign_blocks(cands, clustered, "place", block_rows)
+    best = materialize(local_top_k(left, right, ["cblock", "pblock"], k, dim, cluster="cluster"), "block-best")
+    log.info("pruned search compared %s of %d pairs", best.agg(F.sum("compared")).first()[0] or 0,
+             cands.count() * clustered.count())
+    return final_top_k(best, ordered, fields, k)

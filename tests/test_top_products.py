@@ -2,10 +2,47 @@
 
 from __future__ import annotations
 
+import tracemalloc
 
+import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from careerlens.operators import scoring
+from careerlens.operators.top_products import top_products
+
+
+def _unit_rows(n: int, dim: int, seed: int) -> np.ndarray:
+    rows = np.random.default_rng(seed).normal(size=(n, dim))
+    return rows / np.linalg.norm(rows, axis=1)[:, None]
+
+
+@pytest.mark.parametrize("clustered", [False, True])
+def test_best_products_equal_brute_force(clustered):
+    queries, base = _unit_rows(1500, 8, 1), np.round(_unit_rows(3000, 8, 2), 1) / 2
+    base[::3], queries[::50] = base[0], 0
+    want = np.round(queries @ base.T, 4)
+
+    def score(rows, cols):
+        return np.round((queries[rows] * base[cols]).sum(axis=1), 4)
+
+    clusters = np.argmax(base, axis=1) if clustered else None
+    found = pd.concat([pd.DataFrame({"row": r, "col": c}) for r, c, _, _ in top_products(
+        queries, base, 5, score, np.zeros(len(queries)), 1e-4, clusters=clusters)])
+    assert found["col"].to_numpy().reshape(-1, 5).tolist() == np.argsort(-want, axis=1, kind="stable")[:, :5].tolist()
+
+
+def test_memory_does_not_follow_the_number_of_pairs():
+    queries, base = _unit_rows(30_000, 8, 3), _unit_rows(8_000, 8, 4)
+    tracemalloc.start()
+    try:
+        for _ in top_products(queries, base, 3, lambda r, c: (queries[r] * base[c]).sum(axis=1), np.zeros(30_000)):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 300_000_000  # all products alone take 1,920 MB
 
 
 def _copies(df) -> int:
