@@ -55,3 +55,11 @@ def test_large_tables_are_copied_to_few_blocks(spark):
     left, right = scoring._assign_blocks(cands, pool, "id", None)
     assert _copies(right) == 1
     assert _copies(left.withColumnRenamed("candidate_id", "id")) <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_neighbors_of_vectors_of_several_lengths(spark):
+    table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.0, 0.0]), (3, [-1.0, 0.1]), (4, None), (5, [2.0, 0.1])],
+                                  "vec_id long, embedding array<double>")
+    for block_rows in (None, 2):
+        found = scoring.nearest_neighbors(table, k=2, block_rows=block_rows).orderBy("vec_id", "rank").collect()
+        assert [r.neighbor_id for r in found] == [5, 2, 1, 3, 2, 4, 1, 2, 1, 2]
