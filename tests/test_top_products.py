@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from careerlens.operators import matching as ops
 from careerlens.operators import scoring
 from careerlens.operators.top_products import top_products
 
@@ -63,3 +64,14 @@ def test_neighbors_of_vectors_of_several_lengths(spark):
     for block_rows in (None, 2):
         found = scoring.nearest_neighbors(table, k=2, block_rows=block_rows).orderBy("vec_id", "rank").collect()
         assert [r.neighbor_id for r in found] == [5, 2, 1, 3, 2, 4, 1, 2, 1, 2]
+
+
+def test_overlapping_pairs_are_not_shuffled(spark):
+    postings = spark.createDataFrame([(1, "Data Engineer"), (2, "Data Engineer"), (3, None)], "id long, title string")
+    resumes = spark.createDataFrame([(7, "Engineer"), (8, "Data Engineer")], "resume_id long, job_position_name string")
+    pairs = ops.title_overlap_pairs(postings, resumes)
+    assert sorted(tuple(r) for r in pairs.collect()) == [
+        (1, 7, ["Engineer"]), (1, 8, ["Data", "Engineer"]), (2, 7, ["Engineer"]), (2, 8, ["Data", "Engineer"])]
+    plan = pairs._jdf.queryExecution().sparkPlan().toString()
+    # Words are compared above every join, so what a join returns is not shuffled for another one.
+    assert "array_intersect" in plan[:plan.index("Join")]
