@@ -46,6 +46,28 @@ def test_memory_does_not_follow_the_number_of_pairs():
     assert peak < 300_000_000  # all products alone take 1,920 MB
 
 
+def test_few_pairs_are_scored_exactly():
+    queries, base, scored = _unit_rows(600, 16, 5), _unit_rows(30_000, 16, 6), []
+
+    def score(rows, cols):
+        scored.append(len(rows))
+        return (queries[rows] * base[cols]).sum(axis=1)
+
+    found = np.concatenate([cols for _, cols, _, _ in top_products(queries, base, 10, score, np.zeros(600))])
+    assert found.reshape(-1, 10).tolist() == np.argsort(-queries @ base.T, axis=1)[:, :10].tolist()
+    assert sum(scored) < 2 * 10 * 600
+
+
+def test_scores_below_the_floor_do_not_count():
+    queries, base = _unit_rows(40, 8, 7), _unit_rows(900, 8, 8)
+    queries[0] = 0
+    want, floor = queries @ base.T, np.linspace(-0.5, 1, 40)
+    found = {(r, c) for rows, cols, _, _ in top_products(
+        queries, base, 5, lambda r, c: (queries[r] * base[c]).sum(axis=1), np.zeros(40), floor=floor) for r, c in zip(rows, cols)}
+    best = np.argsort(-want, axis=1, kind="stable")[:, :5]
+    assert found == {(r, c) for r in range(40) for c in best[r] if want[r, c] >= floor[r]}
+
+
 def _copies(df) -> int:
     return df.groupBy("id").count().agg(F.max("count")).first()[0]
 
@@ -58,6 +80,14 @@ def test_large_tables_are_copied_to_few_blocks(spark):
     assert _copies(left.withColumnRenamed("candidate_id", "id")) <= 4 * spark.sparkContext.defaultParallelism
 
 
+def test_blocks_of_few_bytes_are_spread_over_tasks(spark):
+    cands = spark.range(50).select(F.col("id").alias("candidate_id"), F.array(F.lit(1.0)).alias("objective_vec"))
+    pool = spark.range(3_000).select(F.col("id").alias("place"), F.array(F.lit(1.0)).alias("description_vec"))
+    _, right = scoring._assign_blocks(cands, pool, "place", 100, spread=True)
+    tasks = right.select("pblock", F.spark_partition_id().alias("task")).distinct().groupBy("task").count()
+    assert tasks.count() >= 15 and tasks.agg(F.max("count")).first()[0] <= 5  # 30 blocks
+
+
 def test_neighbors_of_vectors_of_several_lengths(spark):
     table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.0, 0.0]), (3, [-1.0, 0.1]), (4, None), (5, [2.0, 0.1])],
                                   "vec_id long, embedding array<double>")
