@@ -1,9 +1,10 @@
 """Alerts on newly loaded postings that enter a candidate's ten best.
 
-Each crawl is loaded into the store and only its new postings are scored.  They compete with the ten
-best that a candidate had before, so the cost of a run follows the crawl and not the store.
+Crawls that were not seen yet are loaded and scored together, each posting with the crawl that brought
+it.  They compete with the ten best that a candidate had before, crawl after crawl, so the cost follows the new
+postings, not the store or the number of crawls.
 
-A folder keeps the rankings and alerts of every run and the text vectors.  Each of them is written
+A folder keeps the rankings and alerts of every step and the text vectors.  Each of them is written
 once, so a job that stopped can simply run again, and a crawl seen before adds nothing.
 """
 
@@ -11,16 +12,19 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from careerlens.functions.text import hashed_bag_of_words
+from careerlens.operators import matching as ops
 from careerlens.operators.embedding_cache import EmbeddingCache
 from careerlens.operators.ingest import PostingStore
 from careerlens.operators.matching import Encoder
-from careerlens.plans.feed_jobs import crawls_in_order, ingest_pages, store_for
-from careerlens.plans.matching_jobs import TOP_K, candidate_vectors, recommend_postings
+from careerlens.operators.scoring import entering_matches
+from careerlens.plans.feed_jobs import ingest_pages, store_for
+from careerlens.plans.matching_jobs import TOP_K, candidate_vectors, recommend_postings, recommendation_rows
+from careerlens.sources import feed
 from careerlens.sources.tables import POSTING_FIELDS, read_table
 from careerlens.workspace import new_run_dir, path_exists, write_once
 
@@ -28,11 +32,41 @@ log = logging.getLogger(__name__)
 
 ALERT_COLUMNS = ["crawl_id", "candidate_id", "id", "title", "company", "match_score"]
 _CRAWL = T.StructType([T.StructField("crawl_id", T.LongType())])
+_STEP_SCHEMA = "crawl_id long, candidate_id long, id long, title string, company string, match_score double, " \
+    "step int, kind string"
 
 
-def _best(rankings: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("candidate_id").orderBy(F.desc("match_score"), "id")
-    return rankings.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).drop("rank")
+def rank_by_batch(before: DataFrame, entering: DataFrame, k: int) -> DataFrame:
+    """Each candidate's ``k`` best after all batches (``kind`` best), and what was among them right after its own
+    batch (``kind`` alert).
+
+    Both tables hold candidate_id, id, match_score and further columns; ``entering`` also the number of
+    its ``batch``, from 1.  Batches arrive by number.  Ties go to the smaller id.
+    """
+    rows = before.withColumn("batch", F.lit(0)).unionByName(entering)
+    others = [c for c in rows.columns if c != "candidate_id"]
+    # Sorts by score from high to low, then by id.
+    row = F.struct((-F.col("match_score")).alias("rank_by"), "id", *[c for c in others if c != "id"])
+
+    def best(found: Column) -> Column:
+        return F.slice(F.array_sort(found), 1, k)
+
+    batches = rows.groupBy("candidate_id", "batch").agg(best(F.collect_list(row)).alias("rows")) \
+        .groupBy("candidate_id").agg(F.array_sort(F.collect_list(F.struct("batch", "rows"))).alias("batches"))
+    none = F.array().cast(batches.schema["batches"].dataType.elementType["rows"].dataType)
+
+    def arrive(state: Column, batch: Column) -> Column:
+        kept = best(F.concat(state["best"], batch["rows"]))
+        return F.struct(kept.alias("best"), F.concat(state["alert"], F.filter(
+            kept, lambda r: (r["batch"] == batch["batch"]) & (r["batch"] > 0))).alias("alert"))
+
+    last = batches.select("candidate_id", F.aggregate(
+        "batches", F.struct(none.alias("best"), none.alias("alert")), arrive).alias("state"))
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(f"state.{kind}").alias("rows"))
+                      for kind in ("best", "alert")])
+    return last.select("candidate_id", F.explode(kinds).alias("of")).select(
+        "candidate_id", "of.kind", F.explode("of.rows").alias("row")).select(
+        "candidate_id", "kind", *[f"row.{c}" for c in others])
 
 
 def alert_on_crawls(pages: DataFrame, resumes: DataFrame, store: PostingStore, folder: str, k: int = TOP_K,
@@ -46,30 +80,45 @@ def alert_on_crawls(pages: DataFrame, resumes: DataFrame, store: PostingStore, f
     cache = EmbeddingCache(spark, f"{folder}/embeddings", model)
     write_once(candidate_vectors(resumes, encoder), f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
-
-    def ranked(postings: DataFrame, crawl_id: int | None) -> DataFrame:
-        return recommend_postings(postings, resumes, k, encoder=encoder, cache=cache, candidates=candidates).withColumn(
-            "crawl_id", F.lit(crawl_id).cast("long")).select(*ALERT_COLUMNS)
-
-    current, alerts = f"{folder}/rankings/start", f"{folder}/alerts"
-    if not path_exists(spark, current):
-        write_once(ranked(store.read(), None), current)
-    for crawl_id, own in crawls_in_order(pages):
-        ranking, own_alerts = f"{folder}/rankings/run-{crawl_id}", f"{alerts}/run-{crawl_id}"
-        if not path_exists(spark, own_alerts):
-            ingest_pages(own, store, crawl_id=F.lit(crawl_id).cast("long"))
-            # Read from the log, so that postings of a run that stopped after loading still give alerts.
-            loaded = store.appended(_CRAWL).filter(F.col("crawl_id") == crawl_id).select(*POSTING_FIELDS)
-            if not path_exists(spark, ranking) and not loaded.isEmpty():
-                before = spark.read.parquet(current)
-                write_once(_best(before.unionByName(ranked(loaded, crawl_id)), k), ranking)
-        if path_exists(spark, ranking):
-            current = ranking
-        write_once(spark.read.parquet(current).filter(F.col("crawl_id") == crawl_id), own_alerts)
-        log.info("crawl %s gave %d alerts", crawl_id, spark.read.parquet(own_alerts).count())
-    if not path_exists(spark, alerts):
-        return spark.read.parquet(current).limit(0)
-    return spark.read.option("recursiveFileLookup", "true").parquet(alerts)
+    start = f"{folder}/rankings/start"
+    if not path_exists(spark, start):
+        write_once(recommend_postings(store.read(), resumes, k, encoder=encoder, cache=cache, candidates=candidates)
+                   .withColumn("crawl_id", F.lit(None).cast("long")).select(*ALERT_COLUMNS), start)
+
+    # One table: each step adds its alerts and the ranking that it leaves.
+    ranked, step, seen = f"{folder}/ranked", 1, set()
+    starts = [row["crawl_id"] for row in feed.crawl_starts(pages).orderBy("crawl_start", "crawl_id").collect()]
+    while True:
+        # A step that stopped goes on with the crawls that it began with.
+        planned = f"{folder}/steps/{step}"
+        if not path_exists(spark, planned):
+            new = [crawl_id for crawl_id in starts if crawl_id is not None and crawl_id not in seen]
+            if not new:
+                break
+            write_once(spark.createDataFrame(list(enumerate(new, 1)), "batch int, crawl_id long").coalesce(1), planned)
+        crawls = spark.read.parquet(planned)
+        order = [row["crawl_id"] for row in crawls.orderBy("batch").collect()]  # one row a crawl
+        if not path_exists(spark, f"{ranked}/step={step}"):
+            before = spark.read.parquet(start) if step == 1 else spark.read.schema(_STEP_SCHEMA).parquet(ranked).filter(
+                (F.col("step") == step - 1) & (F.col("kind") == "best")).select(*ALERT_COLUMNS)
+            ingest_pages(pages.join(crawls, "crawl_id", "left_semi").select(pages.columns), store, with_crawl=True)
+            # Read from the log, so that postings of a step that stopped after loading still give alerts.
+            loaded = store.appended(_CRAWL).join(crawls, "crawl_id").select(*POSTING_FIELDS, "batch")
+            pool = cache.embed(ops.relevant_postings(loaded, ops.qualified_resumes(resumes)),
+                               {"description_vec": "description"}, encoder, "id")
+            entering = entering_matches(candidates, pool, before, k)
+            entering = recommendation_rows(entering, "batch").join(crawls, "batch")
+            write_once(rank_by_batch(before, entering, k).select(*ALERT_COLUMNS, "kind"), f"{ranked}/step={step}", ["kind"])
+            alerts = spark.read.schema(_STEP_SCHEMA).parquet(ranked).filter(
+                (F.col("step") == step) & (F.col("kind") == "alert"))
+            counts = {row["crawl_id"]: row["count"] for row in alerts.groupBy("crawl_id").count().collect()}
+            for crawl_id in order:
+                log.info("crawl %s gave %d alerts", crawl_id, counts.get(crawl_id, 0))
+        seen.update(order)
+        step += 1
+    if step == 1:
+        return spark.read.parquet(start).limit(0)
+    return spark.read.schema(_STEP_SCHEMA).parquet(ranked).filter(F.col("kind") == "alert").select(*ALERT_COLUMNS)
 
 
 def match_alerts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

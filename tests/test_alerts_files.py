@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from careerlens.operators.ingest import PostingStore
 from careerlens.plans import alert_jobs, feed_jobs, matching_jobs
 from careerlens.sources.files import read_postings_json
 from careerlens.sources.tables import POSTING_FIELDS, read_table
+from careerlens.streaming.feed_stream import FEED_PAGE_SCHEMA
 from careerlens.workspace import new_run_dir
 
 
@@ -30,6 +34,46 @@ def test_alerts_are_the_new_postings_among_the_ten_best(spark, data_root):
     assert sorted(again) == sorted(got)
 
 
+def _jobs_so_far(spark) -> int:
+    """The number of Spark jobs that this session has run."""
+    context, group = spark.sparkContext, new_run_dir(spark, "count-jobs")
+    context.setJobGroup(group, "count jobs")
+    context.parallelize([1], 1).count()
+    return max(context.statusTracker().getJobIdsForGroup(group))
+
+
+def test_many_crawls_need_no_more_jobs_than_few(spark, tmp_path):
+    resumes = spark.createDataFrame(
+        [(1, "Data Engineer", 0.9, "spark sql", ["spark"], "build tables")], "resume_id long, job_position_name string, "
+        "matched_score double, career_objective string, skills array<string>, responsibilities_1 string")
+    jobs = {}
+    for crawls in (2, 12):
+        # Pages made up for this test; each crawl brings one posting, better than all before.
+        rows = [(crawl, "Ohio", 1, 1, 200, dt.datetime(2026, 1, crawl), json.dumps({"jobs": [
+            {"id": crawl, "title": "Engineer", "snippet": "spark sql " * crawl + "other words here"}]}))
+            for crawl in range(1, crawls + 1)]
+        pages = spark.createDataFrame(rows, FEED_PAGE_SCHEMA)
+        store, start = PostingStore(spark, None, f"{tmp_path}/log-{crawls}"), _jobs_so_far(spark)
+        alerts = alert_jobs.alert_on_crawls(pages, resumes, store, f"{tmp_path}/alerts-{crawls}", k=3)
+        assert sorted((r.crawl_id, r.id) for r in alerts.collect()) == [(n, n) for n in range(1, crawls + 1)]
+        jobs[crawls] = _jobs_so_far(spark) - start
+    assert jobs[12] <= jobs[2] + 10
+
+
+def test_ranking_by_batch_equals_ranking_after_each(spark):
+    random = np.random.default_rng(3)
+    rows = [(c, i, int(random.integers(0, 6)), float(random.integers(0, 9)) / 8) for c in range(20) for i in range(30)]
+    table = spark.createDataFrame(rows, "candidate_id long, id long, batch int, match_score double")
+    got = alert_jobs.rank_by_batch(table.filter("batch = 0").drop("batch"), table.filter("batch > 0"), 4).collect()
+    want = set()
+    for c in range(20):
+        for batch in range(6):
+            best = sorted((-score, i, b) for own, i, b, score in rows if own == c and b <= batch)[:4]
+            want |= {(c, "alert", i) for _, i, b in best if b == batch > 0}
+        want |= {(c, "best", i) for _, i, _ in best}
+    assert {(r.candidate_id, r.kind, r.id) for r in got} == want and len(got) == len(want)
+
+
 def test_recommendations_from_json_files(spark, data_root, tmp_path):
     data_dir = f"{data_root}/odd"
     postings = read_table(spark, data_dir, "postings").select(*POSTING_FIELDS)
